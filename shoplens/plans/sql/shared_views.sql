@@ -95,3 +95,18 @@ flagship AS (
          s.conversion_rate, s.window_start, s.window_end
   FROM stats_all s JOIN meta_latest m USING (product_id)
 )
+,
+-- Catalog enrichment.
+price_one AS (
+  SELECT product_id, any_value(amount) AS price, any_value(currency) AS currency FROM product_prices GROUP BY product_id
+),
+stock_latest AS (
+  SELECT product_id, warehouse_id, quantity, stock_seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY stock_seq DESC) AS rn
+    FROM stock_levels WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL) WHERE rn = 1
+),
+enriched AS (
+  SELECT c.product_id, c.name, c.category, c.description, p.price, p.currency,
+         (SELECT coalesce(sum(s.quantity::BIGINT), 0) FROM stock_latest s WHERE s.product_id = c.product_id) AS total_stock
+  FROM catalog_products c LEFT JOIN price_one p USING (product_id)
+)
