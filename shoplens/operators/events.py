@@ -101,8 +101,12 @@ def _trimmed(c: Column) -> Column:
     return F.when(t != F.lit(""), t)
 
 
-def standardize_payloads(raw: DataFrame) -> DataFrame:
-    """Decoded rows with trimmed ids, trimmed lower-case type and ``reject_reason`` (no de-duplication)."""
+def standardize_payloads(raw: DataFrame, keep_decode: bool = False) -> DataFrame:
+    """Decoded rows with trimmed ids, trimmed lower-case type and ``reject_reason`` (no de-duplication).
+
+    With ``keep_decode`` the untrimmed ``raw_product_id`` and the ``decode_error``
+    of the plain decoding are kept as well.
+    """
     d = decode_payloads(raw)
     pid = _trimmed(F.col("product_id"))
     etype = F.lower(F.trim(F.col("event_type"), F.lit(WHITESPACE)))
@@ -116,6 +120,7 @@ def standardize_payloads(raw: DataFrame) -> DataFrame:
         etype.alias("event_type"),
         "event_time", "value",
         reason.alias("reject_reason"),
+        *([F.col("product_id").alias("raw_product_id"), "decode_error"] if keep_decode else []),
     )
 
 

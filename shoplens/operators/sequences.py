@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplens.functions.time import HOUR_MS
+from shoplens.session import checkpoint_root
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], time_ms: Column, carry: list[str],
@@ -83,8 +84,10 @@ def prior_max(df: DataFrame, order: list[str], value: str, partitions: int | Non
     The per-range maxima are one row per partition, a bounded table that is
     broadcast.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     part_max = ranged.groupBy("_part").agg(F.max(value).alias("_pmax"))
     before = part_max.select(
         "_part", F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
