@@ -24,20 +24,31 @@ def read_metadata_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.METADATA_LOG).parquet(table_path(data_dir, "metadata_log"))
 
 
-def read_event_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event log as a stream of Parquet files with the envelope schema.
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
-    ``path`` is a folder (or a single file) of log records; files added later
-    are picked up by later micro-batches.
-    """
-    reader = spark.readStream.schema(schemas.EVENT_LOG)
+
+def _stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def read_event_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The event log as a stream of Parquet files with the envelope schema.
+
+    ``path`` is a folder of log files (files added later are picked up by
+    later micro-batches) or a single file.
+    """
+    return _stream(spark, schemas.EVENT_LOG, path, max_files_per_trigger)
+
+
 def read_metadata_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.METADATA_LOG)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return _stream(spark, schemas.METADATA_LOG, path, max_files_per_trigger)
