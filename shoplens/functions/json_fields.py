@@ -13,8 +13,6 @@ from pyspark.sql import Column, functions as F
 
 PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_NUMBER_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-
 
 def parse_object(text: Column) -> Column:
     """``map<string,variant>`` of the object's fields, NULL if ``text`` is not a JSON object."""
@@ -43,7 +41,7 @@ def is_string(value_kind: Column) -> Column:
 
 
 def is_number(value_kind: Column) -> Column:
-    return value_kind.rlike(_NUMBER_KINDS)
+    return value_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | value_kind.startswith("DECIMAL")
 
 
 def as_text(value: Column) -> Column:

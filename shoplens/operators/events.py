@@ -13,11 +13,14 @@ Rejects are classified, first match wins, as ``unparseable`` (null, empty,
 malformed or non-object payload, or a field of the wrong type),
 ``unknown_field``, ``bad_value``, ``missing_product`` and, for standardized
 events only, ``unknown_type``.
+
+Repeated rows of one record are whole-row copies, so any one of them stands
+for the record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplens import schemas
 from shoplens.functions import json_fields as J
@@ -36,50 +39,73 @@ def decode_payloads(raw: DataFrame) -> DataFrame:
     Keeps every input row (nothing is filtered or de-duplicated here) and
     adds: ``product_id``, ``user_id``, ``event_type``, ``event_time``,
     ``value`` as read (NULL where unreadable) and ``decode_error`` (NULL
-    for a valid event).
+    for a valid event). The payload is parsed once; each field is typed once
+    in its own projection, and the checks refer to those columns.
     """
-    obj = J.parse_object(F.col("payload"))
-    parsed = raw.withColumn("_obj", obj)
+    parsed = raw.withColumn("_obj", J.parse_object(F.col("payload")))
     o = F.col("_obj")
     fields = {name: J.field(o, name) for name in EVENT_FIELDS}
-    kinds = {name: J.kind(v) for name, v in fields.items()}
     parsed = parsed.select(
         "*",
         *[v.alias(f"_v_{n}") for n, v in fields.items()],
-        *[k.alias(f"_k_{n}") for n, k in kinds.items()],
+        *[J.kind(v).alias(f"_k_{n}") for n, v in fields.items()],
+        J.only_fields(o, EVENT_FIELDS).alias("_known"),
     )
     v = {n: F.col(f"_v_{n}") for n in EVENT_FIELDS}
     k = {n: F.col(f"_k_{n}") for n in EVENT_FIELDS}
 
+    def text_or_number(n):
+        return F.when(J.is_string(k[n]) | J.is_number(k[n]), J.as_text(v[n]))
+
+    typed = parsed.select(
+        *raw.columns, "_obj", "_known", *k.values(),
+        text_or_number("productId").alias("_pid"),
+        F.when(J.is_string(k["userId"]), J.as_text(v["userId"])).alias("_uid"),
+        F.when(J.is_string(k["eventType"]), J.as_text(v["eventType"])).alias("_type"),
+        J.as_epoch_millis(v["timestamp"], k["timestamp"]).alias("_ts"),
+        J.as_double(v["value"], k["value"]).alias("_val"),
+    )
     pid_ok = k["productId"].isNull() | J.is_null(k["productId"]) | J.is_string(k["productId"]) | J.is_number(k["productId"])
     uid_ok = k["userId"].isNull() | J.is_null(k["userId"]) | J.is_string(k["userId"])
     type_ok = k["eventType"].isNull() | J.is_null(k["eventType"]) | J.is_string(k["eventType"])
-    ts_ms = J.as_epoch_millis(v["timestamp"], k["timestamp"])
-    ts_ok = k["timestamp"].isNull() | ts_ms.isNotNull()
-    value = J.as_double(v["value"], k["value"])
-    value_ok = k["value"].isNull() | value.isNotNull()
-
+    ts_ok = k["timestamp"].isNull() | F.col("_ts").isNotNull()
+    value_ok = k["value"].isNull() | F.col("_val").isNotNull()
     wrong_type = ~(_or_false(pid_ok) & _or_false(uid_ok) & _or_false(type_ok) & _or_false(ts_ok))
-    unknown = ~_or_false(J.only_fields(o, EVENT_FIELDS))
     no_product = k["productId"].isNull() | J.is_null(k["productId"])
+    present = o.isNotNull()
 
-    decode_error = (F.when(o.isNull() | wrong_type, F.lit("unparseable"))
-                    .when(unknown, F.lit("unknown_field"))
+    decode_error = (F.when(~present | wrong_type, F.lit("unparseable"))
+                    .when(~_or_false(F.col("_known")), F.lit("unknown_field"))
                     .when(~value_ok, F.lit("bad_value"))
                     .when(no_product, F.lit("missing_product")))
-
-    readable_text = lambda n: F.when(J.is_string(k[n]) | J.is_number(k[n]), J.as_text(v[n]))
-    out = parsed.select(
-        *[c for c in raw.columns],
-        F.when(pid_ok, readable_text("productId")).alias("product_id"),
-        F.when(J.is_string(k["userId"]), J.as_text(v["userId"])).alias("user_id"),
-        F.when(J.is_string(k["eventType"]), J.as_text(v["eventType"])).alias("event_type"),
-        F.when(k["timestamp"].isNull() & o.isNotNull(), F.col("record_time"))
-         .otherwise(F.timestamp_millis(ts_ms)).alias("event_time"),
-        F.when(k["value"].isNull() & o.isNotNull(), F.lit(0.0)).otherwise(value).alias("value"),
+    return typed.select(
+        *raw.columns,
+        F.when(pid_ok, F.col("_pid")).alias("product_id"),
+        F.col("_uid").alias("user_id"),
+        F.col("_type").alias("event_type"),
+        F.when(k["timestamp"].isNull() & present, F.col("record_time"))
+         .otherwise(F.timestamp_millis(F.col("_ts"))).alias("event_time"),
+        F.when(k["value"].isNull() & present, F.lit(0.0)).otherwise(F.col("_val")).alias("value"),
         decode_error.alias("decode_error"),
     )
-    return out
+
+
+def spread_records(raw: DataFrame) -> DataFrame:
+    """Hash-partition raw records by record id when the scan has fewer splits than cores.
+
+    A log stored as a few large row groups would otherwise be decoded by a few
+    tasks. The record id is the key the later de-duplication needs, so that
+    step reuses this partitioning and the job still shuffles once. A large
+    log already yields many splits and is left as it is (decoding first, so
+    only narrow decoded rows are shuffled).
+    """
+    if raw.isStreaming:
+        return raw
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *RECORD_KEY)
 
 
 def decode_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -89,8 +115,23 @@ def decode_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     the de-duplication shuffle only carries narrow, valid rows.
     """
     extra = keep or []
-    decoded = decode_payloads(raw).filter(F.col("decode_error").isNull())
-    return decoded.select(*schemas.EVENT_COLUMNS, *extra).dropDuplicates(RECORD_KEY)
+    decoded = decode_payloads(spread_records(raw))
+    return _one_per_record(decoded, [*schemas.EVENT_COLUMNS, *extra], F.col("decode_error").isNull())
+
+
+def _one_per_record(rows: DataFrame, columns: list[str], keep: Column) -> DataFrame:
+    """One row per record id among the rows where ``keep`` holds.
+
+    De-duplicates with ``row_number()`` over the record id, which Spark
+    limits map-side before the shuffle. Catalyst pushes filters below a
+    window only when they reference its partition columns, so later filters
+    on decoded fields (including the not-null filters a join infers) stay
+    above it instead of re-parsing every payload at the scan.
+    """
+    w = Window.partitionBy(*RECORD_KEY).orderBy("record_time")
+    ranked = rows.select(*columns, F.coalesce(keep, F.lit(False)).alias("_keep"),
+                         F.row_number().over(w).alias("_rn"))
+    return ranked.filter((F.col("_rn") == 1) & F.col("_keep")).select(*columns)
 
 
 WHITESPACE = " \t\n\r"
@@ -127,23 +168,20 @@ def standardize_payloads(raw: DataFrame, keep_decode: bool = False) -> DataFrame
 def standardize_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: standardized fields and ``reject_reason`` (NULL when clean)."""
     extra = keep or []
-    return (standardize_payloads(raw)
-            .select(*schemas.EVENT_COLUMNS, "reject_reason", *extra)
-            .dropDuplicates(RECORD_KEY))
+    return _one_per_record(standardize_payloads(spread_records(raw)),
+                           [*schemas.EVENT_COLUMNS, "reject_reason", *extra], F.lit(True))
 
 
 def clean_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Standardized events without a reject reason, de-duplicated by record."""
     extra = keep or []
-    return (standardize_payloads(raw)
-            .filter(F.col("reject_reason").isNull())
-            .select(*schemas.EVENT_COLUMNS, *extra)
-            .dropDuplicates(RECORD_KEY))
+    return _one_per_record(standardize_payloads(spread_records(raw)), [*schemas.EVENT_COLUMNS, *extra],
+                           F.col("reject_reason").isNull())
 
 
 def drop_invalid_summary(raw: DataFrame) -> DataFrame:
     """Per log partition: records, valid records, dropped records and repeated rows."""
-    per_record = (decode_payloads(raw)
+    per_record = (decode_payloads(spread_records(raw))
                   .groupBy("log_partition", "log_offset")
                   .agg(F.count(F.lit(1)).alias("_rows"),
                        F.max(F.col("decode_error").isNull().cast("int")).alias("_valid")))

@@ -19,8 +19,10 @@ METADATA_FIELDS = list(schemas.METADATA_WIRE)
 def decode_strict_metadata(raw: DataFrame) -> DataFrame:
     """One typed row per changelog record; a malformed payload raises an error.
 
-    The check sits in a filter over every record, so Catalyst cannot prune it
-    even when later steps keep only some records.
+    The check is the ``is_delete`` column itself (true for a null payload,
+    false for a valid one, an error otherwise), so every consumer that tells
+    deletes from versions runs it on every record. It is a projection, not a
+    filter, so Catalyst has no predicate to push into the scan.
     """
     o = J.parse_object(F.col("payload"))
     parsed = raw.withColumn("_obj", o)
@@ -36,18 +38,18 @@ def decode_strict_metadata(raw: DataFrame) -> DataFrame:
     price_ok = k["basePrice"].isNull() | J.is_null(k["basePrice"]) | price.isNotNull()
     valid = (obj.isNotNull() & J.only_fields(obj, METADATA_FIELDS) & string_or_null("productId")
              & string_or_null("name") & string_or_null("category") & price_ok)
-    is_delete = F.col("payload").isNull()
-    checked = F.when(is_delete | F.coalesce(valid, F.lit(False)), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed metadata payload at log_offset "), F.col("log_offset").cast("string"))))
+    deleted = F.col("payload").isNull()
+    is_delete = (F.when(deleted, F.lit(True)).when(F.coalesce(valid, F.lit(False)), F.lit(False))
+                 .otherwise(F.raise_error(F.concat(F.lit("malformed metadata payload at log_offset "),
+                                                   F.col("log_offset").cast("string")))).cast("boolean"))
 
     def text(n):
         return F.when(J.is_string(k[n]), J.as_text(v[n]))
 
-    return (parsed.filter(checked)
-            .select("log_offset", "record_time", "record_key", is_delete.alias("is_delete"),
-                    text("productId").alias("product_id"), text("name").alias("name"),
-                    text("category").alias("category"),
-                    F.when(~is_delete, price).alias("base_price")))
+    return parsed.select("log_offset", "record_time", "record_key", is_delete.alias("is_delete"),
+                         text("productId").alias("product_id"), text("name").alias("name"),
+                         text("category").alias("category"),
+                         F.when(~deleted, price).alias("base_price"))
 
 
 def metadata_latest(raw: DataFrame) -> DataFrame:
@@ -82,13 +84,15 @@ def metadata_versions(raw: DataFrame) -> DataFrame:
 
 
 def metadata_price_changes(raw: DataFrame) -> DataFrame:
-    """Base-price changes between consecutive non-delete versions of a key."""
-    versions = decode_strict_metadata(raw).filter(~F.col("is_delete"))
-    w = Window.partitionBy("record_key").orderBy("log_offset")
-    with_prev = versions.select("*", F.lag("base_price").over(w).alias("old_price"),
-                                F.lag("log_offset").over(w).alias("_prev_offset"))
-    changed = with_prev.filter(F.col("_prev_offset").isNotNull()
-                               & ~F.col("old_price").eqNullSafe(F.col("base_price")))
+    """Base-price changes between consecutive non-delete versions of a key (deletes skipped)."""
+    records = decode_strict_metadata(raw)
+    w = (Window.partitionBy("record_key").orderBy("log_offset")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    version = F.when(~F.col("is_delete"), F.struct(F.col("base_price").alias("price")))
+    with_prev = records.select("*", F.last(version, ignorenulls=True).over(w).alias("_prev"))
+    changed = with_prev.filter(~F.col("is_delete") & F.col("_prev").isNotNull()
+                               & ~F.col("_prev.price").eqNullSafe(F.col("base_price"))).withColumn(
+        "old_price", F.col("_prev.price"))
     return changed.select(
         F.col("record_key").alias("product_id"), "log_offset", F.col("record_time").alias("changed_at"),
         "old_price", F.col("base_price").alias("new_price"),

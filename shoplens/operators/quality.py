@@ -37,7 +37,7 @@ def event_quality_report(raw: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
     The payloads are decoded once; copies of a record are collapsed in the
     same aggregate that counts them.
     """
-    d = ev_ops.standardize_payloads(raw.select(*schemas.EVENT_LOG.fieldNames()), keep_decode=True)
+    d = ev_ops.standardize_payloads(ev_ops.spread_records(raw.select(*schemas.EVENT_LOG.fieldNames())), keep_decode=True)
     per_record = (d.groupBy(*ev_ops.RECORD_KEY)
                   .agg(F.count(F.lit(1)).alias("_rows"), F.first("record_time").alias("record_time"),
                        F.first("record_key").alias("record_key"), F.first("raw_product_id").alias("_raw_pid"),

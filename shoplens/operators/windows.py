@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens import schemas
+from shoplens.functions.time import interval_millis
 
 HOP_SIZE = "5 minutes"
 HOP_SLIDE = "1 minute"
@@ -28,8 +29,28 @@ def time_window(time_col: str = "event_time", size: str = HOP_SIZE, slide: str |
 
 
 def _bounds() -> list[Column]:
-    return [F.unix_millis(F.col("window.start")).alias("window_start"),
-            F.unix_millis(F.col("window.end")).alias("window_end")]
+    return [F.col("window_start"), (F.col("window_start") + F.col("_size")).alias("window_end")]
+
+
+def with_window_starts(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
+                       time_col: str = "event_time") -> DataFrame:
+    """One row per (event, window containing it) with ``window_start`` in epoch ms.
+
+    Windows are epoch-aligned and half-open: an event at ``t`` is in every
+    window whose start is a multiple of the slide in ``(t - size, t]``. Grouping
+    on a bigint start is cheaper than on a window struct; streaming jobs use
+    ``time_window`` instead, whose column carries the watermark.
+    """
+    size_ms = interval_millis(size)
+    slide_ms = interval_millis(slide) if slide else size_ms
+    count = -(-size_ms // slide_ms)
+    ms = F.unix_millis(F.col(time_col))
+    latest = F.floor(ms / F.lit(slide_ms)).cast("bigint") * F.lit(slide_ms)
+    starts = F.array(*[latest - F.lit(i * slide_ms) for i in range(count)])
+    exploded = events.select("*", F.explode(starts).alias("window_start"))
+    if size_ms % slide_ms:
+        exploded = exploded.filter(F.col("window_start") + F.lit(size_ms) > ms)
+    return exploded.withColumn("_size", F.lit(size_ms).cast("bigint"))
 
 
 def conversion_rate(users: Column, views: Column) -> Column:
@@ -40,7 +61,8 @@ def conversion_rate(users: Column, views: Column) -> Column:
 def window_user_counts(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
                        time_col: str = "event_time", group: str = "product_id") -> DataFrame:
     """Events and value per group, user and window (null users kept as their own row)."""
-    return (events.groupBy(time_window(time_col, size, slide).alias("window"), group, "user_id")
+    return (with_window_starts(events.select(group, "user_id", "value", time_col), size, slide, time_col)
+            .groupBy(group, "window_start", "_size", "user_id")
             .agg(F.count(F.lit(1)).alias("event_count"), F.sum("value").alias("value_sum")))
 
 
@@ -48,7 +70,7 @@ def window_stats(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HO
                  time_col: str = "event_time", group: str = "product_id") -> DataFrame:
     """View count, exact unique users, total value and conversion rate per group and window."""
     per_user = window_user_counts(events, size, slide, time_col, group)
-    stats = (per_user.groupBy(group, "window")
+    stats = (per_user.groupBy(group, "window_start", "_size")
              .agg(F.sum("event_count").alias("view_count"),
                   F.count("user_id").alias("unique_users"),
                   F.sum("value_sum").alias("total_value")))
@@ -77,7 +99,7 @@ def product_analytics(events: DataFrame, metadata: DataFrame, size: str = HOP_SI
 def window_last_event(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE) -> DataFrame:
     """Event time of the latest-arriving event per product and window, and that plus five minutes."""
     arrival = F.struct("record_time", "log_partition", "log_offset")
-    last = (events.groupBy("product_id", time_window("event_time", size, slide).alias("window"))
+    last = (with_window_starts(events, size, slide).groupBy("product_id", "window_start", "_size")
             .agg(F.max_by(F.unix_millis("event_time"), arrival).alias("last_event_ms")))
     return last.select("product_id", *_bounds(), "last_event_ms",
                        (F.col("last_event_ms") + F.lit(300_000)).alias("last_event_end_ms"))
@@ -96,7 +118,8 @@ def legacy_unique_users_bounds(user_counts: DataFrame) -> DataFrame:
 def approx_unique_users(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
                         rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per product and window, in one combinable aggregate."""
-    agg = (events.groupBy("product_id", time_window("event_time", size, slide).alias("window"))
+    agg = (with_window_starts(events.select("product_id", "user_id", "event_time"), size, slide)
+           .groupBy("product_id", "window_start", "_size")
            .agg(F.count(F.lit(1)).alias("view_count"),
                 F.approx_count_distinct("user_id", rsd).alias("approx_unique_users")))
     return agg.select("product_id", *_bounds(), "view_count", "approx_unique_users")

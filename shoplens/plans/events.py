@@ -88,8 +88,8 @@ def tumbling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per product, user and hopping window (null users excluded)."""
     counts = win_ops.window_user_counts(valid_events(spark, data_dir).filter(F.col("user_id").isNotNull()))
-    return counts.select("product_id", "user_id", F.unix_millis("window.start").alias("window_start"),
-                         F.unix_millis("window.end").alias("window_end"), "event_count")
+    return counts.select("product_id", "user_id", "window_start",
+                         (F.col("window_start") + F.col("_size")).alias("window_end"), "event_count")
 
 
 def window_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
