@@ -19,8 +19,13 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
 
 
-def reference_sql(name: str) -> str:
+def with_shared_views(body: str) -> str:
+    """Prefix a query body (optionally starting with its own CTEs) with the shared views."""
     shared = (SQL_DIR / f"{SHARED}.sql").read_text().strip().rstrip(",")
-    body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    body = body.strip().rstrip(";")
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
     return f"WITH {shared}{joiner}{body}"
+
+
+def reference_sql(name: str) -> str:
+    return with_shared_views((SQL_DIR / f"{name}.sql").read_text())
