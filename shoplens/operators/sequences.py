@@ -96,3 +96,44 @@ def prior_max(df: DataFrame, order: list[str], value: str, partitions: int | Non
     within = ranged.withColumn("_within", F.max(value).over(w_in))
     joined = within.join(F.broadcast(before), "_part", "left")
     return joined.select(*df.columns, F.greatest("_within", "_before").alias("prior_max"))
+
+
+def interval_lookup(rows: DataFrame, intervals: DataFrame, key: str, row_id: list[str], time_col: str,
+                    from_col: str, to_col: str, bucket_ms: int = 86_400_000, closed_start: bool = True,
+                    how: str = "left") -> DataFrame:
+    """Attach to each row the interval of the same key that contains its time (epoch-ms columns).
+
+    Intervals are ``[from, to)`` when ``closed_start`` else ``(from, to]``; a
+    NULL ``to`` is open-ended. The intervals of one key must not overlap.
+    Bounded intervals are spread over the time buckets they overlap and joined
+    on (key, bucket), so a row meets only the intervals of its own bucket; the
+    open-ended interval of a key (its last one) joins on the key alone. No row is
+    paired with every interval of its key. With ``how="inner"`` the two joins
+    carry the whole row and their union is the result (this also works when
+    ``rows`` is a stream and ``intervals`` static). With ``how="left"`` the
+    matches are joined back to the rows on the ``row_id`` columns.
+    """
+    t = F.col(time_col)
+    payload = [x for x in intervals.columns if x not in (key, from_col, to_col)]
+
+    def inside(f, e):
+        if closed_start:
+            return (f <= t) & (e.isNull() | (t < e))
+        return (f < t) & (e.isNull() | (t <= e))
+
+    ik, fr, to = F.col("_ik"), F.col("_from"), F.col("_to")
+    spans = intervals.select(F.col(key).alias("_ik"), F.col(from_col).alias("_from"), F.col(to_col).alias("_to"),
+                             *payload)
+    bounded = spans.filter(to.isNotNull()).select(
+        "*", F.explode(F.sequence(F.floor(fr / bucket_ms).cast("bigint"),
+                                  F.floor((to - 1) / bucket_ms).cast("bigint"))).alias("_ib"))
+    open_ended = spans.filter(to.isNull())
+    carried = rows.columns if how == "inner" else list(dict.fromkeys([*row_id, key, time_col]))
+    probe = rows.select(*carried, F.floor(t / bucket_ms).cast("bigint").alias("_ib"))
+    hit_bounded = probe.join(bounded, (F.col(key) == ik) & (probe["_ib"] == bounded["_ib"]) & inside(fr, to), "inner")
+    hit_open = probe.join(open_ended, (F.col(key) == ik) & inside(fr, to), "inner")
+    if how == "inner":
+        return (hit_bounded.select(*[probe[c] for c in carried], *payload)
+                .unionByName(hit_open.select(*[probe[c] for c in carried], *payload)))
+    hits = (hit_bounded.select(*row_id, *payload).unionByName(hit_open.select(*row_id, *payload)))
+    return rows.join(hits, row_id, how)

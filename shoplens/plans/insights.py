@@ -96,16 +96,18 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_analytics_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window statistics joined to the metadata version valid at each window's end.
 
-    An equi-join on the product followed by the validity-interval filter; a
-    product has a handful of versions, so each window row meets only those.
+    A version ``v`` applies when ``valid_from < window_end <= valid_to`` (open
+    when ``valid_to`` is NULL); the lookup is bucketed by day so a window row
+    only meets the versions of its own day.
     """
     from shoplens.operators.metadata import metadata_versions
+    from shoplens.operators.sequences import interval_lookup
     from shoplens.sources.tables import read_metadata_log
     stats = win_ops.window_stats(valid_events(spark, data_dir))
     versions = metadata_versions(read_metadata_log(spark, data_dir)).select(
         "product_id", "name", "category", "base_price",
         F.unix_millis("valid_from").alias("_from"), F.unix_millis("valid_to").alias("_to"))
-    joined = stats.join(versions, "product_id", "inner").filter(
-        (F.col("_from") < F.col("window_end")) & (F.col("_to").isNull() | (F.col("_to") >= F.col("window_end"))))
+    joined = interval_lookup(stats, versions, "product_id", ["product_id", "window_start"], "window_end",
+                             "_from", "_to", closed_start=False, how="inner")
     return joined.select("product_id", "name", "category", "base_price", "view_count", "unique_users",
                          "total_value", "conversion_rate", "window_start", "window_end")
