@@ -56,3 +56,34 @@ def test_prior_max_matches_brute_force(spark):
         expected[s] = best
         best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_interval_lookup_matches_brute_force(spark):
+    from shoplens.operators.sequences import interval_lookup
+    rnd = random.Random(4)
+    intervals, rows = [], []
+    for key in ["a", "b", "c"]:
+        t = rnd.randrange(0, 50)
+        for v in range(rnd.randrange(1, 5)):
+            nxt = t + rnd.randrange(1, 300)
+            intervals.append((key, t, nxt, f"{key}{v}"))
+            t = nxt
+        intervals[-1] = (key, intervals[-1][1], None, intervals[-1][3])
+    for i in range(300):
+        rows.append((i, rnd.choice(["a", "b", "c", "d"]), rnd.randrange(0, 1200)))
+    r = spark.createDataFrame(rows, "id long, k string, t long")
+    iv = spark.createDataFrame(intervals, "k string, f long, e long, label string")
+    for closed_start in (True, False):
+        def contains(f, e, t):
+            return (f <= t and (e is None or t < e)) if closed_start else (f < t and (e is None or t <= e))
+        expected = {}
+        for i, k, t in rows:
+            hit = [lab for kk, f, e, lab in intervals if kk == k and contains(f, e, t)]
+            expected[i] = hit[0] if hit else None
+        got = {x["id"]: x["label"] for x in interval_lookup(r, iv, "k", ["id"], "t", "f", "e", bucket_ms=37,
+                                                            closed_start=closed_start).collect()}
+        assert got == expected
+        inner = interval_lookup(r, iv, "k", ["id"], "t", "f", "e", bucket_ms=37, closed_start=closed_start,
+                                how="inner").collect()
+        assert {x["id"]: x["label"] for x in inner} == {i: v for i, v in expected.items() if v is not None}
+        assert len(inner) == len({x["id"] for x in inner})
