@@ -24,7 +24,7 @@ def flag_late(valid: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
 
 def late_events(valid: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
     """Per product: valid events, events beyond the grace, and the largest lateness among those."""
-    flagged = flag_late(valid, grace_ms)
+    flagged = flag_late(valid.select("product_id", *ARRIVAL, "event_time"), grace_ms)
     return (flagged.groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count(F.when(F.col("too_late"), True)).alias("too_late"),
