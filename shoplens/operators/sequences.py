@@ -33,9 +33,11 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], time_ms: Colu
     b = df.withColumn("_bucket", F.floor(time_ms / F.lit(bucket_ms)))
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     rows = b.select("*", F.row_number().over(w_in).alias("_rn"),
-                    *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry])
-    last = (rows.groupBy(*keys, "_bucket")
-            .agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")))
+                    *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry],
+                    F.lead(F.lit(1)).over(w_in).isNull().alias("_is_last"))
+    # The bucket's last row comes from the same window, so both uses of ``rows``
+    # share one shuffle and sort (and one decoding of the input).
+    last = rows.filter(F.col("_is_last")).select(*keys, "_bucket", F.struct(*carry).alias("_last"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket")
     carried = last.select(*keys, "_bucket", F.lag("_last").over(w_b).alias("_prev_bucket_last"))
     joined = rows.join(carried, [*keys, "_bucket"], "left")

@@ -9,6 +9,7 @@ from shoplens.operators import approx as approx_ops
 from shoplens.operators import insights as ins_ops
 from shoplens.operators import windows as win_ops
 from shoplens.plans.events import clean_events, current_metadata, product_analytics, valid_events
+from shoplens.session import checkpoint_root
 from shoplens.sources.tables import read_table
 
 
@@ -47,9 +48,19 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ins_ops.product_funnel(clean_events(spark, data_dir))
 
 
+def checkpointed_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events written once to the checkpoint folder, for jobs that read them twice.
+
+    Writing the narrow typed rows is far cheaper than parsing every JSON
+    payload a second time, and the written table cuts the lineage.
+    """
+    checkpoint_root(spark)
+    return clean_events(spark, data_dir).checkpoint(eager=True)
+
+
 def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user engagement over the whole history."""
-    clean = clean_events(spark, data_dir)
+    clean = checkpointed_clean_events(spark, data_dir)
     return ins_ops.user_engagement(clean, ins_ops.user_sessions(clean))
 
 
