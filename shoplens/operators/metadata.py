@@ -8,10 +8,11 @@ anything else fails the job, wherever the record sits in the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from shoplens import schemas
 from shoplens.functions import json_fields as J
+from shoplens.operators.sequences import previous_row
 
 METADATA_FIELDS = list(schemas.METADATA_WIRE)
 
@@ -67,16 +68,30 @@ def metadata_latest(raw: DataFrame) -> DataFrame:
                     "_r.log_offset"))
 
 
+# Offsets per bucket when walking a key's changelog in order (see ``previous_row``).
+OFFSET_BUCKET = 1_000_000
+
+
+def with_next_record_time(decoded: DataFrame) -> DataFrame:
+    """Add ``valid_to``: the record time of the next record (by offset) of the same key.
+
+    Walks each key's log backwards in offset buckets, so a key with a very long
+    history is not sorted whole on one task.
+    """
+    backwards = decoded.withColumn("_rev", -F.col("log_offset"))
+    nxt = previous_row(backwards, ["record_key"], ["_rev"], F.col("_rev"), ["record_time"],
+                       bucket_ms=OFFSET_BUCKET, prefix="next_")
+    return nxt.withColumnRenamed("next_record_time", "valid_to").drop("_rev")
+
+
 def metadata_versions(raw: DataFrame) -> DataFrame:
     """Every non-delete record with its validity interval ``[valid_from, valid_to)``.
 
     ``valid_to`` is the record time of the next record of the same key
-    (delete or not). Windows are partitioned by key: a key's history is a
-    handful of versions.
+    (delete or not).
     """
     decoded = decode_strict_metadata(raw)
-    w = Window.partitionBy("record_key").orderBy("log_offset")
-    return (decoded.withColumn("valid_to", F.lead("record_time").over(w))
+    return (with_next_record_time(decoded)
             .filter(~F.col("is_delete"))
             .select(F.col("record_key").alias("product_id"), "log_offset", "name", "category", "base_price",
                     F.col("record_time").alias("valid_from"), "valid_to",
@@ -85,14 +100,12 @@ def metadata_versions(raw: DataFrame) -> DataFrame:
 
 def metadata_price_changes(raw: DataFrame) -> DataFrame:
     """Base-price changes between consecutive non-delete versions of a key (deletes skipped)."""
-    records = decode_strict_metadata(raw)
-    w = (Window.partitionBy("record_key").orderBy("log_offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    version = F.when(~F.col("is_delete"), F.struct(F.col("base_price").alias("price")))
-    with_prev = records.select("*", F.last(version, ignorenulls=True).over(w).alias("_prev"))
-    changed = with_prev.filter(~F.col("is_delete") & F.col("_prev").isNotNull()
-                               & ~F.col("_prev.price").eqNullSafe(F.col("base_price"))).withColumn(
-        "old_price", F.col("_prev.price"))
+    versions = decode_strict_metadata(raw).filter(~F.col("is_delete"))
+    with_prev = previous_row(versions, ["record_key"], ["log_offset"], F.col("log_offset"),
+                             ["base_price", "log_offset"], bucket_ms=OFFSET_BUCKET)
+    changed = with_prev.filter(F.col("prev_log_offset").isNotNull()
+                               & ~F.col("prev_base_price").eqNullSafe(F.col("base_price"))).withColumn(
+        "old_price", F.col("prev_base_price"))
     return changed.select(
         F.col("record_key").alias("product_id"), "log_offset", F.col("record_time").alias("changed_at"),
         "old_price", F.col("base_price").alias("new_price"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplens import schemas
 from shoplens.operators import events as ev_ops
 from shoplens.operators import metadata as meta_ops
 from shoplens.operators import windows as win_ops
