@@ -102,8 +102,13 @@ def spread_records(raw: DataFrame) -> DataFrame:
     if raw.isStreaming:
         return raw
     spark = raw.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return raw
+    if splits >= cores:
         return raw
     return raw.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *RECORD_KEY)
 
