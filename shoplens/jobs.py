@@ -59,6 +59,7 @@ JOBS = {
     "approx_value_quantiles": insights.approx_value_quantiles,
     "heavy_hitter_products": insights.heavy_hitter_products,
     "product_analytics_as_of": insights.product_analytics_as_of,
+    "category_daily_revenue": insights.category_daily_revenue,
     "late_events": quality.late_events,
     "event_quality_report": quality.event_quality_report,
     "upsert_metadata_snapshot": maintenance.upsert_metadata_snapshot,

@@ -122,3 +122,8 @@ def product_analytics_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
                              "_from", "_to", closed_start=False, how="inner")
     return joined.select("product_id", "name", "category", "base_price", "view_count", "unique_users",
                          "total_value", "conversion_rate", "window_start", "window_end")
+
+
+def category_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, revenue and distinct buyers per category and UTC day."""
+    return ins_ops.category_daily_revenue(clean_events(spark, data_dir), current_metadata(spark, data_dir))
