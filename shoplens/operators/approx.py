@@ -1,7 +1,9 @@
 """Approximate aggregates for dashboards over very large event volumes.
 
 All are single combinable aggregates (HyperLogLog++ sketches, quantile
-summaries), merged map-side before the shuffle.
+summaries), merged map-side before the shuffle. They suit few, large groups
+(days, hours); per-window distinct users use mergeable sketches instead (see
+``windows.approx_unique_users``).
 """
 
 from __future__ import annotations

@@ -116,13 +116,28 @@ def legacy_unique_users_bounds(user_counts: DataFrame) -> DataFrame:
 
 
 def approx_unique_users(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
-                        rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per product and window, in one combinable aggregate."""
-    agg = (with_window_starts(events.select("product_id", "user_id", "event_time"), size, slide)
-           .groupBy("product_id", "window_start", "_size")
-           .agg(F.count(F.lit(1)).alias("view_count"),
-                F.approx_count_distinct("user_id", rsd).alias("approx_unique_users")))
-    return agg.select("product_id", *_bounds(), "view_count", "approx_unique_users")
+                        lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per product and window from mergeable HLL sketches.
+
+    One sketch per product and slide interval (a minute by default), then the
+    sketches of a window's intervals are unioned, so each event is sketched
+    once rather than once per window. The sketches stay sparse (and exact) for
+    small user sets and fixed-size for popular products; ``lg_config_k = 14``
+    gives about 0.8% relative standard error.
+    """
+    size_ms = interval_millis(size)
+    slide_ms = interval_millis(slide) if slide else size_ms
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
+    interval = (F.floor(F.unix_millis("event_time") / F.lit(slide_ms)) * F.lit(slide_ms)).cast("bigint")
+    per_interval = (events.groupBy("product_id", interval.alias("_t"))
+                    .agg(F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("user_id", lg_config_k).alias("_sk")))
+    starts = F.array(*[F.col("_t") - F.lit(i * slide_ms) for i in range(size_ms // slide_ms)])
+    per_window = (per_interval.select("product_id", "_n", "_sk", F.explode(starts).alias("window_start"))
+                  .groupBy("product_id", "window_start")
+                  .agg(F.sum("_n").alias("view_count"), F.hll_union_agg("_sk").alias("_u")))
+    return per_window.select("product_id", "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
+                             "view_count", F.hll_sketch_estimate("_u").alias("approx_unique_users"))
 
 
 def missing_windows(stats: DataFrame, slide_ms: int = 60_000, size_ms: int = 300_000) -> DataFrame:
