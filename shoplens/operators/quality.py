@@ -8,6 +8,7 @@ from shoplens import schemas
 from shoplens.functions.time import utc_hour_start
 from shoplens.operators import events as ev_ops
 from shoplens.operators.sequences import prior_max
+from shoplens.session import checkpoint_root
 
 ARRIVAL = ["record_time", "log_partition", "log_offset"]
 GRACE_MS = 1435 * 60 * 1000
@@ -43,6 +44,10 @@ def event_quality_report(raw: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
                        F.first("record_key").alias("record_key"), F.first("raw_product_id").alias("_raw_pid"),
                        F.first("event_time").alias("event_time"), F.first("reject_reason").alias("reject_reason"),
                        F.first("decode_error").alias("decode_error")))
+    # Both the hourly counts and the lateness check read the per-record rows; writing
+    # them once (narrow, typed) keeps the payloads from being parsed twice.
+    checkpoint_root(raw.sparkSession)
+    per_record = per_record.checkpoint(eager=True)
     hour = utc_hour_start(F.col("record_time")).alias("hour_start")
     counts = per_record.groupBy(hour).agg(
         F.sum("_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("records"),
