@@ -95,9 +95,10 @@ def spread_records(raw: DataFrame) -> DataFrame:
 
     A log stored as a few large row groups would otherwise be decoded by a few
     tasks. The record id is the key the later de-duplication needs, so that
-    step reuses this partitioning and the job still shuffles once. A large
-    log already yields many splits and is left as it is (decoding first, so
-    only narrow decoded rows are shuffled).
+    step reuses this partitioning and the job still shuffles once; no count is
+    given, so adaptive execution sizes the partitions. A large log already
+    yields many splits and is left as it is (decoding first, so only narrow
+    decoded rows are shuffled).
     """
     if raw.isStreaming:
         return raw
@@ -110,7 +111,7 @@ def spread_records(raw: DataFrame) -> DataFrame:
         return raw
     if splits >= cores:
         return raw
-    return raw.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *RECORD_KEY)
+    return raw.repartition(*RECORD_KEY)
 
 
 def decode_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
