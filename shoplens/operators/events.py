@@ -65,7 +65,8 @@ def decode_payloads(raw: DataFrame) -> DataFrame:
         J.as_epoch_millis(v["timestamp"], k["timestamp"]).alias("_ts"),
         J.as_double(v["value"], k["value"]).alias("_val"),
     )
-    pid_ok = k["productId"].isNull() | J.is_null(k["productId"]) | J.is_string(k["productId"]) | J.is_number(k["productId"])
+    pid = k["productId"]
+    pid_ok = pid.isNull() | J.is_null(pid) | J.is_string(pid) | J.is_number(pid)
     uid_ok = k["userId"].isNull() | J.is_null(k["userId"]) | J.is_string(k["userId"])
     type_ok = k["eventType"].isNull() | J.is_null(k["eventType"]) | J.is_string(k["eventType"])
     ts_ok = k["timestamp"].isNull() | F.col("_ts").isNotNull()

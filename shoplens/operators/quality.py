@@ -38,7 +38,8 @@ def event_quality_report(raw: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
     The payloads are decoded once; copies of a record are collapsed in the
     same aggregate that counts them.
     """
-    d = ev_ops.standardize_payloads(ev_ops.spread_records(raw.select(*schemas.EVENT_LOG.fieldNames())), keep_decode=True)
+    envelope = raw.select(*schemas.EVENT_LOG.fieldNames())
+    d = ev_ops.standardize_payloads(ev_ops.spread_records(envelope), keep_decode=True)
     per_record = (d.groupBy(*ev_ops.RECORD_KEY)
                   .agg(F.count(F.lit(1)).alias("_rows"), F.first("record_time").alias("record_time"),
                        F.first("record_key").alias("record_key"), F.first("raw_product_id").alias("_raw_pid"),
@@ -55,10 +56,12 @@ def event_quality_report(raw: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
         F.count("reject_reason").alias("rejected"),
         *[F.count(F.when(F.col("reject_reason") == r, True)).alias(r) for r in schemas.REJECT_REASONS],
         F.count(F.when(F.col("decode_error").isNull()
-                       & ~F.coalesce(F.col("record_key") == F.col("_raw_pid"), F.lit(False)), True)).alias("key_mismatch"))
+                       & ~F.coalesce(F.col("record_key") == F.col("_raw_pid"), F.lit(False)), True))
+        .alias("key_mismatch"))
     valid = per_record.filter(F.col("decode_error").isNull()).select(*ev_ops.RECORD_KEY, "record_time", "event_time")
     late = (flag_late(valid, grace_ms).filter(F.col("too_late"))
             .groupBy(hour).agg(F.count(F.lit(1)).alias("too_late")))
-    out = counts.join(late, "hour_start", "left").withColumn("too_late", F.coalesce(F.col("too_late"), F.lit(0)).cast("bigint"))
+    out = (counts.join(late, "hour_start", "left")
+           .withColumn("too_late", F.coalesce(F.col("too_late"), F.lit(0)).cast("bigint")))
     return out.select("hour_start", "rows", "records", "clean", "rejected", *schemas.REJECT_REASONS,
                       "too_late", "key_mismatch")

@@ -28,4 +28,5 @@ def test_versions_and_price_changes(spark):
     current = {r["product_id"] for r in versions.values() if r["is_current"]}
     assert current == {"A", "C"}
     changes = meta_ops.metadata_price_changes(metadata_log(spark, LOG)).collect()
-    assert [(r["product_id"], r["old_price"], r["new_price"], r["change_pct"]) for r in changes] == [("A", 1.0, 3.0, 200.0)]
+    got = [(r["product_id"], r["old_price"], r["new_price"], r["change_pct"]) for r in changes]
+    assert got == [("A", 1.0, 3.0, 200.0)]

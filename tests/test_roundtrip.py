@@ -14,7 +14,8 @@ def test_stats_json_round_trip(spark, small_dir):
     stats = events.product_analytics(spark, small_dir)
     back = codec.decode_strict_stats(codec.encode_stats_json(stats))
     assert_same_rows(back, stats.columns, stats.collect(), "stats round trip")
-    value = codec.encode_stats_json(stats.limit(1).withColumn("category", F.lit(None).cast("string"))).collect()[0]["value"]
+    no_category = stats.limit(1).withColumn("category", F.lit(None).cast("string"))
+    value = codec.encode_stats_json(no_category).collect()[0]["value"]
     assert '"category":null' in value
 
 
