@@ -96,3 +96,20 @@ def test_dedup_keeps_earliest_copy(spark):
     assert (rows[0]["log_partition"], rows[0]["log_offset"], rows[0]["copies"]) == (1, 9, 3)
     assert rows[0]["record_time"] == ts(20).replace(tzinfo=None)
     assert ev_ops.dedup_events(ev_ops.decode_events(raw)).filter(F.col("user_id").isNull()).count() == 1
+
+
+def test_split_balancing_does_not_change_results(spark, odd_dir):
+    from shoplens.sources.tables import read_event_log
+    raw = read_event_log(spark, odd_dir)
+    cores = spark.sparkContext.defaultParallelism
+    few = raw.coalesce(1)
+    many = raw.repartition(cores * 2)
+    assert ev_ops.spread_records(few) is not few
+    assert ev_ops.spread_records(many) is many
+    a = ev_ops.decode_events(few)
+    b = ev_ops.decode_events(many)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
+    s1 = ev_ops.standardize_events(few)
+    s2 = ev_ops.standardize_events(many)
+    assert s1.exceptAll(s2).count() == 0 and s2.exceptAll(s1).count() == 0
