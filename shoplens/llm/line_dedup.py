@@ -70,16 +70,18 @@ def _without_lines(texts: pd.Series, drops: pd.Series) -> pd.Series:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every line that at least ``min_docs`` documents hold, ignoring case and outer white space.
 
     Returns (doc_id, text, n_lines, n_dropped), one row per input row; ``text`` is
-    what remains. Blank lines always stay. A null text stays null and counts as one
+    what remains. The columns named in ``carry`` come along in the struct
+    ``carried``. Blank lines always stay. A null text stays null and counts as one
     line, as does an empty one. Rows that repeat an id count as one document and
     lose the same lines. An empty table gives an empty result, and other columns
     are ignored.
     """
-    own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carried)
     lines = stored(own.select("doc_id", F.posexplode(line_keys(F.col("text"))).alias("line", "key"))
                    .filter("key is not null")
                    .withColumn("batch", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(batches))), "line-keys")
@@ -92,7 +94,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, id_
     joined = own.alias("l").join(drops.alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
     return joined.select("l.doc_id", _without_lines("l.text", "r.drops").alias("text"),
                          F.size(F.split(F.coalesce("l.text", F.lit("")), "\n", -1)).cast("long").alias("n_lines"),
-                         F.coalesce(F.size("r.drops"), F.lit(0)).cast("long").alias("n_dropped"))
+                         F.coalesce(F.size("r.drops"), F.lit(0)).cast("long").alias("n_dropped"),
+                         *(["l.carried"] if carry else []))
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def part_bits(blocks: int) -> int:
     return max(3, math.ceil(math.log2(max(1, blocks) / 4)))
 
 
-def _deltas(keys: np.ndarray) -> np.ndarray:
+def deltas(keys: np.ndarray) -> np.ndarray:
+    """Gaps between sorted keys; they take fewer bits than the keys."""
     return np.diff(keys, prepend=np.uint64(0))
 
 
@@ -45,7 +46,7 @@ def requests(block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> lis
     """Rows of one block's sorted distinct keys and how often it holds each."""
     cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
     bounds = np.concatenate(([0], cuts, [len(keys)]))
-    return [(block, part, pack(_deltas(keys[a:b])), pack(counts[a:b].astype(np.uint64)))
+    return [(block, part, pack(deltas(keys[a:b])), pack(counts[a:b].astype(np.uint64)))
             for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
 
 
