@@ -12,6 +12,7 @@ from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType
 
 from shoplens.llm.text import SPACES, ascii_lower, broadcast_if_small, stored, table
 
@@ -59,7 +60,7 @@ class LineRuns:
                       [run for level in self.levels for run in level], lines)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(texts: pd.Series, drops: pd.Series) -> pd.Series:
     def keep(text, drop):
         if text is None or drop is None:
