@@ -247,7 +247,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, batches: int = 4,
     """
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     blocks = stored(own.mapInPandas(_pack_blocks, BLOCKS), "text-blocks")
-    bits = part_bits(blocks.count() // 8)
+    # A block has far fewer suffix keys than it may have open positions.
+    count = blocks.count()
+    bits, fine_bits = part_bits(count // 8), part_bits(count)
     keys = stored(blocks.mapInPandas(_suffix_run(length, bits), REQUESTS), "suffix-keys")
     family = SuffixRuns()
     for batch in range(batches):
@@ -255,7 +257,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, batches: int = 4,
     texts = stored(blocks.groupBy("block").cogroup(family.scan(keys).groupBy("block"))
                    .applyInPandas(_settle(length), TEXTS), "settled-texts")
     unsettled = texts.filter("open is not null")
-    replies = count_keys(unsettled.groupBy("block").applyInPandas(_position_keys(length, bits), REQUESTS))
+    replies = count_keys(unsettled.groupBy("block").applyInPandas(_position_keys(length, fine_bits), REQUESTS))
     finished = (unsettled.groupBy("block").cogroup(replies.select("block", "part", "totals").groupBy("block"))
                 .applyInPandas(_finish_open(length), RESULT))
     return finished.unionByName(texts.filter("open is null").mapInPandas(_finish_settled(length), RESULT))
