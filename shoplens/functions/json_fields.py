@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Epoch milliseconds of the years 1 to 9999, the range of Spark's timestamps.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -50,17 +53,19 @@ def as_text(value: Column) -> Column:
 
 
 def as_double(value: Column, value_kind: Column) -> Column:
-    """Double of a JSON number or numeric string; NULL for anything else."""
-    return (F.when(is_number(value_kind), F.try_variant_get(value, "$", "double"))
-            .when(is_string(value_kind), as_text(value).try_cast("double")))
+    """Double of a JSON number or a string in JSON number syntax; NULL for anything else, or beyond a double's range."""
+    number = (F.when(is_number(value_kind), F.try_variant_get(value, "$", "double"))
+              .when(is_string(value_kind) & as_text(value).rlike(NUMBER), as_text(value).try_cast("double")))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def as_epoch_millis(value: Column, value_kind: Column) -> Column:
-    """Epoch milliseconds from a JSON number or numeric string; NULL for anything else."""
+    """Epoch milliseconds from a JSON number or numeric string; NULL for anything else or outside the years 1 to 9999."""
     text = as_text(value)
     from_text = F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
-    return (F.when(is_number(value_kind), F.try_variant_get(value, "$", "double").try_cast("bigint"))
-            .when(is_string(value_kind), from_text))
+    millis = (F.when(is_number(value_kind), F.try_variant_get(value, "$", "double").try_cast("bigint"))
+              .when(is_string(value_kind) & text.rlike(NUMBER), from_text))
+    return F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis)
 
 
 def only_fields(obj: Column, allowed: list[str] | tuple[str, ...]) -> Column:

@@ -91,38 +91,14 @@ def decode_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
-def spread_records(raw: DataFrame) -> DataFrame:
-    """Hash-partition raw records by record id when the scan has fewer splits than cores.
-
-    A log stored as a few large row groups would otherwise be decoded by a few
-    tasks. The record id is the key the later de-duplication needs, so that
-    step reuses this partitioning and the job still shuffles once; no count is
-    given, so adaptive execution sizes the partitions. A large log already
-    yields many splits and is left as it is (decoding first, so only narrow
-    decoded rows are shuffled).
-    """
-    if raw.isStreaming:
-        return raw
-    spark = raw.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = raw.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return raw
-    if splits >= cores:
-        return raw
-    return raw.repartition(*RECORD_KEY)
-
-
 def decode_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid events: one row per valid record, typed, with its envelope.
 
-    Invalid payloads are dropped before the records are de-duplicated, so
-    the de-duplication shuffle only carries narrow, valid rows.
+    Payloads are decoded where the scan reads them, so the de-duplication
+    shuffle carries narrow decoded rows; invalid ones are dropped after it.
     """
     extra = keep or []
-    decoded = decode_payloads(spread_records(raw))
+    decoded = decode_payloads(raw)
     return _one_per_record(decoded, [*schemas.EVENT_COLUMNS, *extra], F.col("decode_error").isNull())
 
 
@@ -175,20 +151,20 @@ def standardize_payloads(raw: DataFrame, keep_decode: bool = False) -> DataFrame
 def standardize_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: standardized fields and ``reject_reason`` (NULL when clean)."""
     extra = keep or []
-    return _one_per_record(standardize_payloads(spread_records(raw)),
+    return _one_per_record(standardize_payloads(raw),
                            [*schemas.EVENT_COLUMNS, "reject_reason", *extra], F.lit(True))
 
 
 def clean_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Standardized events without a reject reason, de-duplicated by record."""
     extra = keep or []
-    return _one_per_record(standardize_payloads(spread_records(raw)), [*schemas.EVENT_COLUMNS, *extra],
+    return _one_per_record(standardize_payloads(raw), [*schemas.EVENT_COLUMNS, *extra],
                            F.col("reject_reason").isNull())
 
 
 def drop_invalid_summary(raw: DataFrame) -> DataFrame:
     """Per log partition: records, valid records, dropped records and repeated rows."""
-    per_record = (decode_payloads(spread_records(raw))
+    per_record = (decode_payloads(raw)
                   .groupBy("log_partition", "log_offset")
                   .agg(F.count(F.lit(1)).alias("_rows"),
                        F.max(F.col("decode_error").isNull().cast("int")).alias("_valid")))

@@ -20,10 +20,8 @@ METADATA_FIELDS = list(schemas.METADATA_WIRE)
 def decode_strict_metadata(raw: DataFrame) -> DataFrame:
     """One typed row per changelog record; a malformed payload raises an error.
 
-    The check is the ``is_delete`` column itself (true for a null payload,
-    false for a valid one, an error otherwise), so every consumer that tells
-    deletes from versions runs it on every record. It is a projection, not a
-    filter, so Catalyst has no predicate to push into the scan.
+    The check is a filter that every record passes or fails the job on, so it
+    runs whichever columns a consumer reads, also for a plain count.
     """
     o = J.parse_object(F.col("payload"))
     parsed = raw.withColumn("_obj", o)
@@ -40,14 +38,14 @@ def decode_strict_metadata(raw: DataFrame) -> DataFrame:
     valid = (obj.isNotNull() & J.only_fields(obj, METADATA_FIELDS) & string_or_null("productId")
              & string_or_null("name") & string_or_null("category") & price_ok)
     deleted = F.col("payload").isNull()
-    is_delete = (F.when(deleted, F.lit(True)).when(F.coalesce(valid, F.lit(False)), F.lit(False))
-                 .otherwise(F.raise_error(F.concat(F.lit("malformed metadata payload at log_offset "),
-                                                   F.col("log_offset").cast("string")))).cast("boolean"))
+    checked = (F.when(deleted | F.coalesce(valid, F.lit(False)), F.lit(True))
+               .otherwise(F.raise_error(F.concat(F.lit("malformed metadata payload at log_offset "),
+                                                 F.col("log_offset").cast("string")))).cast("boolean"))
 
     def text(n):
         return F.when(J.is_string(k[n]), J.as_text(v[n]))
 
-    return parsed.select("log_offset", "record_time", "record_key", is_delete.alias("is_delete"),
+    return parsed.filter(checked).select("log_offset", "record_time", "record_key", deleted.alias("is_delete"),
                          text("productId").alias("product_id"), text("name").alias("name"),
                          text("category").alias("category"),
                          F.when(~deleted, price).alias("base_price"))

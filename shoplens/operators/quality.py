@@ -39,7 +39,7 @@ def event_quality_report(raw: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
     same aggregate that counts them.
     """
     envelope = raw.select(*schemas.EVENT_LOG.fieldNames())
-    d = ev_ops.standardize_payloads(ev_ops.spread_records(envelope), keep_decode=True)
+    d = ev_ops.standardize_payloads(envelope, keep_decode=True)
     per_record = (d.groupBy(*ev_ops.RECORD_KEY)
                   .agg(F.count(F.lit(1)).alias("_rows"), F.first("record_time").alias("record_time"),
                        F.first("record_key").alias("record_key"), F.first("raw_product_id").alias("_raw_pid"),

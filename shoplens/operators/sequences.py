@@ -124,11 +124,12 @@ def interval_lookup(rows: DataFrame, intervals: DataFrame, key: str, row_id: lis
         return (f < t) & (e.isNull() | (t <= e))
 
     ik, fr, to = F.col("_ik"), F.col("_from"), F.col("_to")
+    last = to - 1 if closed_start else to
     spans = intervals.select(F.col(key).alias("_ik"), F.col(from_col).alias("_from"), F.col(to_col).alias("_to"),
                              *payload)
     bounded = spans.filter(to.isNotNull()).select(
         "*", F.explode(F.sequence(F.floor(fr / bucket_ms).cast("bigint"),
-                                  F.floor((to - 1) / bucket_ms).cast("bigint"))).alias("_ib"))
+                                  F.floor(last / bucket_ms).cast("bigint"))).alias("_ib"))
     open_ended = spans.filter(to.isNull())
     carried = rows.columns if how == "inner" else list(dict.fromkeys([*row_id, key, time_col]))
     probe = rows.select(*carried, F.floor(t / bucket_ms).cast("bigint").alias("_ib"))

@@ -17,8 +17,8 @@ from shoplens.operators import insights as ins_ops
 from shoplens.operators import maintenance as m_ops
 from shoplens.plans.events import clean_events, current_metadata, product_analytics as flagship
 from shoplens.session import job_folder
-from shoplens.sources.keyed_log import read_keyed_log
-from shoplens.sources.tables import read_metadata_log, read_table
+from shoplens.sources.keyed_log import append_keyed_log, read_keyed_log
+from shoplens.sources.tables import read_if_exists, read_metadata_log, read_table
 from shoplens.sources.versioned import VersionedTable
 
 METADATA_SNAPSHOT = T.StructType([
@@ -83,21 +83,29 @@ def merge_stock_updates(spark: SparkSession, data_dir: str, path: str | None = N
 def replay_product_analytics(spark: SparkSession, data_dir: str, first_day: str | None = None,
                              last_day: str | None = None, path: str | None = None) -> DataFrame:
     """Recompute the flagship for UTC days ``first_day..last_day`` (all days when omitted) and
-    overwrite only those day partitions of the output table."""
+    overwrite only those day partitions of the output table.
+
+    A replayed day that has no rows any more is overwritten with one marker row
+    without a product, which readers skip.
+    """
     out = path or job_folder(spark, "product_analytics_by_day")
     rows = flagship(spark, data_dir).withColumn("day", utc_day(F.timestamp_millis(F.col("window_start"))))
-    if first_day:
-        rows = rows.filter(F.col("day") >= F.lit(dt.date.fromisoformat(first_day)))
-    if last_day:
-        rows = rows.filter(F.col("day") <= F.lit(dt.date.fromisoformat(last_day)))
+
+    def replayed(table: DataFrame) -> DataFrame:
+        if first_day:
+            table = table.filter(F.col("day") >= F.lit(dt.date.fromisoformat(first_day)))
+        if last_day:
+            table = table.filter(F.col("day") <= F.lit(dt.date.fromisoformat(last_day)))
+        return table
+
+    rows, schema = replayed(rows).persist(), rows.schema
+    before = read_if_exists(spark, out, schema)
+    if before is not None:
+        emptied = replayed(before.select("day").distinct()).join(rows.select("day").distinct(), "day", "left_anti").collect()
+        rows = rows.unionByName(spark.createDataFrame(emptied, "day date"), allowMissingColumns=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(out))
-    written = spark.read.parquet(out)
-    if first_day:
-        written = written.filter(F.col("day") >= F.lit(dt.date.fromisoformat(first_day)))
-    if last_day:
-        written = written.filter(F.col("day") <= F.lit(dt.date.fromisoformat(last_day)))
-    return written.select(*schemas.STATS_COLUMNS)
+    return replayed(spark.read.schema(schema).parquet(out)).filter("product_id is not null").select(*schemas.STATS_COLUMNS)
 
 
 def daily_product_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -108,10 +116,8 @@ def daily_product_summary(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def _publish(records: DataFrame, out: str) -> DataFrame:
-    """Append records to a keyed log folder with offsets and an append time."""
-    stamped = records.select("key", "value", F.monotonically_increasing_id().alias("log_offset"),
-                             F.current_timestamp().alias("record_time"))
-    stamped.write.mode("append").parquet(out)
+    """Append records to a keyed log folder and read the log back."""
+    append_keyed_log(records, out)
     return read_keyed_log(spark=records.sparkSession, path=out)
 
 

@@ -1,22 +1,29 @@
-"""Keyed JSON logs on files: a folder of Parquet records ``(key, value)``.
+"""Keyed JSON logs on files: a folder of Parquet records ``(key, value, log_offset, record_time)``.
 
-This is the file form of a keyed topic. Each write adds records with an
-increasing ``log_offset`` so the folder can be read back as a changelog.
+This is the file form of a keyed topic. Each write appends records with offsets
+above all earlier ones, so the folder can be read back as a changelog.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from shoplens.sources.tables import read_if_exists
+
 KEYED_LOG = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
 
 
-def write_keyed_log(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ``(key, value)`` records to a log folder."""
-    records.select(F.col("key").cast("string"), F.col("value").cast("string")).write.mode(mode).parquet(path)
+def append_keyed_log(records: DataFrame, path: str) -> None:
+    """Append ``(key, value)`` records, continuing from the log's highest offset."""
+    written = read_if_exists(records.sparkSession, path, "log_offset bigint")
+    highest = written.agg(F.max("log_offset")).first()[0] if written is not None else None
+    first = 0 if highest is None else highest + 1
+    (records.select("key", "value", (F.monotonically_increasing_id() + first).alias("log_offset"),
+                    F.current_timestamp().alias("record_time"))
+     .write.mode("append").parquet(path))
 
 
 def read_keyed_log(spark: SparkSession, path: str) -> DataFrame:

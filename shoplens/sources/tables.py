@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schemas
@@ -16,6 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_exists(spark: SparkSession, path: str, schema=None, **options: str) -> DataFrame | None:
+    """A Parquet folder, or None if nothing is there yet; any other failure is raised."""
+    reader = spark.read.options(**options)
+    try:
+        return (reader.schema(schema) if schema is not None else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.EVENT_LOG).parquet(table_path(data_dir, "event_log"))
 

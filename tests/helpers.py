@@ -4,7 +4,7 @@ import datetime as dt
 
 from shoplens import schemas
 
-BASE_MS = 1648656000000  # a minute boundary
+BASE_MS = 1767614400000  # a minute boundary
 
 
 def ts(seconds_after_base: float) -> dt.datetime:

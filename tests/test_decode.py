@@ -26,6 +26,12 @@ CASES = [
     ('{"productId":"P","userId":5}', "unparseable", "P", 0.0),
     ('{"productId":"P","timestamp":"12345"}', None, "P", 0.0),
     ('{"productId":"P","timestamp":"soon"}', "unparseable", "P", 0.0),
+    ('{"productId":"P","timestamp":1772409600000000000}', "unparseable", "P", 0.0),
+    ('{"productId":"P","timestamp":"1772409600000000000"}', "unparseable", "P", 0.0),
+    ('{"productId":"P","value":"NaN"}', "bad_value", "P", None),
+    ('{"productId":"P","value":"Infinity"}', "bad_value", "P", None),
+    ('{"productId":"P","value":"1d"}', "bad_value", "P", None),
+    ('{"productId":"P","value":1e999}', "bad_value", "P", None),
 ]
 
 
@@ -42,21 +48,21 @@ def test_decode_cases(spark):
 
 def test_absent_timestamp_uses_record_time(spark):
     raw = event_log(spark, [(0, 0, 100, "P", '{"productId":"P"}'),
-                            (0, 1, 100, "P", '{"productId":"P","timestamp":"1648656000500"}')])
+                            (0, 1, 100, "P", '{"productId":"P","timestamp":"1767614400500"}')])
     rows = {r["log_offset"]: r for r in ev_ops.decode_events(raw).collect()}
     assert rows[0]["event_time"] == ts(100).replace(tzinfo=None)
     assert rows[1]["event_time"] == ts(0.5).replace(tzinfo=None)
 
 
 def test_repeated_rows_count_once_and_redeliveries_stay(spark):
-    payload = '{"productId":"P","userId":"u","eventType":"view","timestamp":1648656000000,"value":1}'
+    payload = '{"productId":"P","userId":"u","eventType":"view","timestamp":1767614400000,"value":1}'
     raw = event_log(spark, [(0, 0, 1, "P", payload), (0, 0, 1, "P", payload), (0, 1, 2, "P", payload)])
     assert ev_ops.decode_events(raw).count() == 2
 
 
 def test_standardize_reasons_and_trimming(spark):
     rows = [
-        '{"productId":" P1 ","userId":" u ","eventType":" VIEW ","timestamp":1648656000000,"value":1}',
+        '{"productId":" P1 ","userId":" u ","eventType":" VIEW ","timestamp":1767614400000,"value":1}',
         '{"productId":"  ","eventType":"view"}',
         '{"productId":"P1","eventType":"click"}',
         '{"productId":"P1"}',
@@ -89,27 +95,10 @@ def test_key_by_product_flags_mismatch(spark):
 
 
 def test_dedup_keeps_earliest_copy(spark):
-    p = '{"productId":"P","userId":null,"eventType":"view","timestamp":1648656000000,"value":2}'
+    p = '{"productId":"P","userId":null,"eventType":"view","timestamp":1767614400000,"value":2}'
     raw = event_log(spark, [(3, 7, 50, "P", p), (1, 9, 20, "P", p), (2, 1, 20, "P", p)])
     rows = ev_ops.dedup_events(ev_ops.decode_events(raw)).collect()
     assert len(rows) == 1
     assert (rows[0]["log_partition"], rows[0]["log_offset"], rows[0]["copies"]) == (1, 9, 3)
     assert rows[0]["record_time"] == ts(20).replace(tzinfo=None)
     assert ev_ops.dedup_events(ev_ops.decode_events(raw)).filter(F.col("user_id").isNull()).count() == 1
-
-
-def test_split_balancing_does_not_change_results(spark, odd_dir):
-    from shoplens.sources.tables import read_event_log
-    raw = read_event_log(spark, odd_dir)
-    cores = spark.sparkContext.defaultParallelism
-    few = raw.coalesce(1)
-    many = raw.repartition(cores * 2)
-    assert ev_ops.spread_records(few) is not few
-    assert ev_ops.spread_records(many) is many
-    a = ev_ops.decode_events(few)
-    b = ev_ops.decode_events(many)
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
-    s1 = ev_ops.standardize_events(few)
-    s2 = ev_ops.standardize_events(many)
-    assert s1.exceptAll(s2).count() == 0 and s2.exceptAll(s1).count() == 0

@@ -19,6 +19,8 @@ def test_malformed_payload_fails(spark):
     bad = LOG + [(6, 6, "A", "{bad")]
     with pytest.raises(Exception, match="malformed metadata"):
         meta_ops.metadata_latest(metadata_log(spark, bad)).collect()
+    with pytest.raises(Exception, match="malformed metadata"):
+        meta_ops.decode_strict_metadata(metadata_log(spark, bad)).count()
 
 
 def test_versions_and_price_changes(spark):

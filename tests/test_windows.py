@@ -5,17 +5,17 @@ from shoplens.operators import metadata as meta_ops
 from shoplens.operators import windows as win_ops
 from tests.helpers import BASE_MS, event_json, event_log, meta_json, metadata_log
 
-EVENTS = [("P123", "u1", "view", 10, 10.0), ("P123", "u1", "view", 20, 20.0), ("P123", "u2", "purchase", 70, 5.5),
-          ("P124", "u1", "view", 60, 1.0), ("P999", "u3", "view", 30, 7.0)]
+EVENTS = [("H-700", "u1", "view", 10, 10.0), ("H-700", "u1", "view", 20, 20.0), ("H-700", "u2", "purchase", 70, 5.5),
+          ("C-41", "u1", "view", 60, 1.0), ("X-9", "u3", "view", 30, 7.0)]
 
 
 def _run(spark, rename=None):
     rename = rename or {}
     raw = event_log(spark, [(0, i, e[3] + 1, rename.get(e[0], e[0]), event_json(rename.get(e[0], e[0]), *e[1:]))
                             for i, e in enumerate(EVENTS)])
-    meta = metadata_log(spark, [(0, 0, "P123", meta_json("P123", "Headphones", "Electronics", 199.99)),
-                                (1, 0, rename.get("P124", "P124"),
-                                 meta_json(rename.get("P124", "P124"), "Mouse", "Electronics", 49.99))])
+    meta = metadata_log(spark, [(0, 0, "H-700", meta_json("H-700", "Garden hose", "Outdoor", 31.5)),
+                                (1, 0, rename.get("C-41", "C-41"),
+                                 meta_json(rename.get("C-41", "C-41"), "Clay pot", "Outdoor", 8.25))])
     return win_ops.product_analytics(ev_ops.decode_events(raw), meta_ops.metadata_latest(meta))
 
 
@@ -26,22 +26,22 @@ def _minute(ms):
 def test_hopping_windows(spark):
     rows = {(r["product_id"], _minute(r["window_start"])): r for r in _run(spark).collect()}
     assert len(rows) == 11
-    assert (rows[("P123", -4)]["view_count"], rows[("P123", -4)]["unique_users"]) == (2, 1)
-    assert rows[("P123", -4)]["total_value"] == 30.0 and rows[("P123", -4)]["conversion_rate"] == 0.5
+    assert (rows[("H-700", -4)]["view_count"], rows[("H-700", -4)]["unique_users"]) == (2, 1)
+    assert rows[("H-700", -4)]["total_value"] == 30.0 and rows[("H-700", -4)]["conversion_rate"] == 0.5
     for m in range(-3, 1):
-        r = rows[("P123", m)]
+        r = rows[("H-700", m)]
         assert (r["view_count"], r["unique_users"], r["total_value"]) == (3, 2, 35.5)
-    assert rows[("P123", 1)]["view_count"] == 1
-    assert {m for p, m in rows if p == "P124"} == {-3, -2, -1, 0, 1}
+    assert rows[("H-700", 1)]["view_count"] == 1
+    assert {m for p, m in rows if p == "C-41"} == {-3, -2, -1, 0, 1}
     assert all(r["window_end"] - r["window_start"] == 300000 for r in rows.values())
     assert all(r["unique_users"] <= r["view_count"] for r in rows.values())
 
 
 def test_hyphenated_ids_keep_their_numbers(spark):
     plain = sorted((r["view_count"], r["unique_users"], r["window_start"]) for r in _run(spark).collect())
-    renamed = _run(spark, {"P124": "P123-1"}).collect()
+    renamed = _run(spark, {"C-41": "H-700-1"}).collect()
     assert sorted((r["view_count"], r["unique_users"], r["window_start"]) for r in renamed) == plain
-    assert {r["product_id"] for r in renamed} == {"P123", "P123-1"}
+    assert {r["product_id"] for r in renamed} == {"H-700", "H-700-1"}
 
 
 def test_view_count_law(spark, small_dir):
