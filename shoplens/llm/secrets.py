@@ -62,8 +62,8 @@ def labelled_samples(docs: DataFrame, documents: int = 20_000) -> DataFrame:
     picked = docs.filter(place < rate)
     plain = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), ASSIGN, " "), "[0-9a-f]{24,}|AKIA[A-Z0-9]{16,}", " ")
     words = picked.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{8,}"), F.lit(0))).alias("value"))
-    digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
-    codes = picked.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("value"))
+    digests = [F.sha2(F.concat_ws(":", F.lit(i), F.col("doc_id").cast("string")), 256) for i in range(8)]
+    codes = picked.select(F.explode(F.array(digests[0], *[F.base64(F.unhex(d)) for d in digests])).alias("value"))
     return words.withColumn("random", F.lit(False)).unionByName(codes.withColumn("random", F.lit(True)))
 
 
@@ -99,7 +99,7 @@ def randomness(value: Column, scores: list[float]) -> Column:
     return total[0] / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, scores: list[float], threshold: float = 0.5, id_col: str = "doc_id",
+def find_secrets(docs: DataFrame, scores: list[float], threshold: float = 1.5, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """All secrets of every whole text: (doc_id, spans), spans as (start, rank, kind, end, value).
 
