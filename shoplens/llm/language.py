@@ -61,14 +61,21 @@ def fit_model(samples: pd.DataFrame, landmarks: int = 256, ridge: float = 0.3) -
     """Fit on rows of (lang, grams): sorted n-gram slots as int32 bytes."""
     languages = sorted(samples["lang"].unique())
     sets = [np.frombuffer(x, np.int32) for x in samples["grams"]]
-    wanted = np.linspace(0, len(sets) - 1, min(landmarks, len(sets))).astype(int)
     order = np.argsort(samples["lang"].to_numpy(), kind="stable")
-    marks = np.zeros((len(wanted), 1 << GRAM_BITS), np.float32)
-    for row, i in zip(marks, order[wanted]):
-        row[sets[i]] = 1 / np.sqrt(max(1, len(sets[i])))
-    slots = np.ascontiguousarray(marks.T)
-    k = np.array([slots[s].sum(axis=0, dtype=np.float64) / np.sqrt(max(1, len(s))) for s in sets])
-    own = k[order[wanted]]
+    marks = order[np.linspace(0, len(sets) - 1, min(landmarks, len(sets))).astype(int)]
+
+    def slots(some: np.ndarray) -> np.ndarray:
+        """Normalised presence of every n-gram slot in some landmarks, one column each."""
+        out = np.zeros((1 << GRAM_BITS, len(some)), np.float32)
+        for column, i in enumerate(some):
+            out[sets[i], column] = 1 / np.sqrt(max(1, len(sets[i])))
+        return out
+
+    # A few landmarks at a time, as a dense table of all of them would take hundreds of megabytes.
+    blocks = np.array_split(marks, -(-len(marks) // 16))
+    k = np.concatenate([np.array([dense[s].sum(axis=0, dtype=np.float64) / np.sqrt(max(1, len(s))) for s in sets])
+                        for dense in map(slots, blocks)], axis=1)
+    own = k[marks]
     y = np.array([[1.0 if lang == c else -1.0 for c in languages] for lang in samples["lang"]])
     balance = np.array([1 / (samples["lang"] == lang).sum() for lang in samples["lang"]])[:, None]
     balance /= balance.mean()
@@ -76,7 +83,9 @@ def fit_model(samples: pd.DataFrame, landmarks: int = 256, ridge: float = 0.3) -
     # Ridge regression in the landmarks' feature space, each language with the same total weight.
     alpha = np.linalg.lstsq(k.T @ (balance * k) + ridge * own + 1e-6 * np.eye(len(own)),
                             k.T @ (balance * (y - bias)), rcond=None)[0]
-    return LanguageModel(languages, (slots @ alpha.astype(np.float32)), bias)
+    weights = sum(slots(block) @ part.astype(np.float32)
+                  for block, part in zip(blocks, np.split(alpha, np.cumsum([len(x) for x in blocks])[:-1])))
+    return LanguageModel(languages, weights, bias)
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 400, id_col: str = "doc_id",

@@ -70,7 +70,7 @@ def test_secrets(documents, words):
              None, "", "secret=token:xyzabcd"] + [
         " ".join(map("".join, zip(*[iter(words(300, i, "aeioulnrst").split())] * 3))) for i in range(10, 40)]
     docs = documents(texts)
-    scores = train_pair_scores(labelled_samples(docs))
+    scores = train_pair_scores(labelled_samples(documents(texts[6:])))
     got = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in find_secrets(docs, scores).collect()}
     at = texts[0].index("Password")
     assert got[0] == [("assign", at, at + 24), ("hex", len(texts[0]) - 32, len(texts[0]))]
