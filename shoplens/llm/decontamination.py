@@ -94,14 +94,15 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
 
 def _phrases(width: int, slack: int) -> Column:
     """Windows of the candidate places that lie in ``words``, exactly or within ``slack`` words."""
-    there = "slice(words, greatest(p.at + s + 1, 1), least({w}, size(p.words))) = slice(p.words, s + 1, {w})"
+    there = "slice(row.words, greatest(p.at + s + 1, 1), least({w}, size(p.words))) = slice(p.words, s + 1, {w})"
     if slack:
-        there = ("size(array_except(slice(p.words, s + 1, {w}), slice(words, greatest(p.at + s + 1 - {k}, 1),"
+        there = ("size(array_except(slice(p.words, s + 1, {w}), slice(row.words, greatest(p.at + s + 1 - {k}, 1),"
                  " least({w}, size(p.words)) + 2 * {k}))) = 0")
-    return F.expr(("coalesce(flatten(transform(places, p -> transform("
+    # The words enter as a lambda's argument, so they are split once per row and not once per comparison.
+    return F.expr(("transform(array(struct(words, places)), row -> coalesce(flatten(transform(row.places, p -> transform("
                    "filter(sequence(0, greatest(size(p.words) - {w}, 0)), s -> p.at + s >= -{k} and " + there + "),"
                    " s -> struct(greatest(p.at + s, 0) as start, least({w}, size(p.words)) as length, p.items as items)))),"
-                   " array())").format(w=width, k=slack))
+                   " array()))[0]").format(w=width, k=slack))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from shoplens.llm.text import table
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+LEAST_CHARACTERS = 8
 FIRST, SIZE = ord("+"), ord("z") - ord("+") + 1
 
 
@@ -67,11 +68,12 @@ def labelled_samples(docs: DataFrame, documents: int = 20_000) -> DataFrame:
     return words.withColumn("random", F.lit(False)).unionByName(codes.withColumn("random", F.lit(True)))
 
 
-def train_pair_scores(samples: DataFrame, smooth: float = 0.5) -> list[float]:
+def train_pair_scores(samples: DataFrame, smooth: float = 20.0) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each character pair from ``+`` to ``z``.
 
     Pairs are counted in Spark; only the table of at most 2 x 80 x 80 counts is
-    collected. Without samples every ratio is 0. Null values are ignored.
+    collected. Rare pairs lean on the frequency of their second character, with
+    the weight of ``smooth`` observations. Without samples every ratio is 0. Null values are ignored.
     """
     chars = F.split("value", "")
     code = lambda c: F.ascii(c) - FIRST
@@ -79,13 +81,15 @@ def train_pair_scores(samples: DataFrame, smooth: float = 0.5) -> list[float]:
                         lambda i: code(F.element_at("chars", i)) * SIZE + code(F.element_at("chars", i + 1)))
     counts = (samples.filter((F.length("value") > 1) & F.col("value").rlike(r"^[+-z]+$")).withColumn("chars", chars)
               .select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect())
-    seen = {kind: [smooth] * SIZE * SIZE for kind in (False, True)}
+    seen = {kind: [0] * SIZE * SIZE for kind in (False, True)}
     for row in counts:
         seen[row["random"]][row["pair"]] += row["count"]
 
     def likelihood(kind: bool) -> list[float]:
-        totals = [sum(seen[kind][a * SIZE:(a + 1) * SIZE]) for a in range(SIZE)]
-        return [math.log(n / totals[i // SIZE]) for i, n in enumerate(seen[kind])]
+        n = seen[kind]
+        single = [(sum(n[b::SIZE]) + 0.5) / (sum(n) + 0.5 * SIZE) for b in range(SIZE)]
+        before = [sum(n[a * SIZE:(a + 1) * SIZE]) for a in range(SIZE)]
+        return [math.log((x + smooth * single[i % SIZE]) / (before[i // SIZE] + smooth)) for i, x in enumerate(n)]
     return [a - b for a, b in zip(likelihood(True), likelihood(False))]
 
 
@@ -99,18 +103,19 @@ def randomness(value: Column, scores: list[float]) -> Column:
     return total[0] / (F.length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, scores: list[float], threshold: float = 1.5, id_col: str = "doc_id",
+def find_secrets(docs: DataFrame, scores: list[float], threshold: float = 2.5, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """All secrets of every whole text: (doc_id, spans), spans as (start, rank, kind, end, value).
 
     Known formats always count; random-looking tokens of 20 characters or more
-    are added where they touch none of these. Positions are code points, the end
+    and of at least 8 different ones are added where they touch none of these. Positions are code points, the end
     exclusive. A null or empty text has no spans. Each row is judged by itself, so
     repeated rows and ids give equal results; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    random = lambda v: (F.size(F.array_distinct(F.split(v, ""))) >= LEAST_CHARACTERS) & (randomness(v, scores) > threshold)
     known = docs.select(F.col(id_col).alias("doc_id"), known_secrets(text).alias("known"),
-                        spans_of(text, TOKEN, "random", lambda v: randomness(v, scores) > threshold).alias("random"))
+                        spans_of(text, TOKEN, "random", random).alias("random"))
     apart = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
     return known.select("doc_id", F.array_sort(F.concat("known", apart)).alias("spans"))
 
