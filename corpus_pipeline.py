@@ -17,13 +17,12 @@ from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.text import stored, table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the labels name."""
+    """Drop documents without text or letters, whose language cannot be told."""
     predicted = predict_language(docs.select(*COLUMNS), train_language_model(docs))
-    return predicted.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*COLUMNS)
+    return predicted.filter(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
