@@ -35,8 +35,6 @@ def decode_strict_stats(records: DataFrame) -> DataFrame:
         ok = ok & (k[w].isNull() | J.is_null(k[w]) | k[w].isin("TINYINT", "SMALLINT", "INT", "BIGINT"))
     for w in _STATS_DOUBLES:
         ok = ok & (k[w].isNull() | J.is_null(k[w]) | J.is_number(k[w]))
-    checked = F.when(F.coalesce(ok, F.lit(False)), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed statistics record: "), F.coalesce(F.col("value"), F.lit("NULL")))))
     out = []
     for wire, col in schemas.STATS_WIRE.items():
         v = J.field(o, wire)
@@ -46,7 +44,9 @@ def decode_strict_stats(records: DataFrame) -> DataFrame:
             out.append(F.try_variant_get(v, "$", "bigint").alias(col))
         else:
             out.append(F.try_variant_get(v, "$", "double").alias(col))
-    return parsed.filter(checked).select(*out)
+    typed = J.filter_barrier(parsed.select(F.coalesce(ok, F.lit(False)).alias("_valid"), "value", *out))
+    malformed = F.concat(F.lit("malformed statistics record: "), F.coalesce(F.col("value"), F.lit("NULL")))
+    return typed.filter(F.col("_valid") | F.raise_error(malformed).cast("boolean")).drop("_valid", "value")
 
 
 def encode_event_json(clean: DataFrame) -> DataFrame:

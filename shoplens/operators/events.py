@@ -155,6 +155,14 @@ def standardize_events(raw: DataFrame, keep: list[str] | None = None) -> DataFra
                            [*schemas.EVENT_COLUMNS, "reject_reason", *extra], F.lit(True))
 
 
+def with_quarantine(raw: DataFrame) -> DataFrame:
+    """Standardized records with the ``payload`` of rejected ones and the ``part`` they belong to, clean or quarantine."""
+    rejected = F.col("reject_reason").isNotNull()
+    rows = standardize_payloads(raw).withColumn("payload", F.when(rejected, F.col("payload")))
+    records = _one_per_record(rows, [*schemas.EVENT_COLUMNS, "reject_reason", "payload"], F.lit(True))
+    return records.withColumn("part", F.when(rejected, "quarantine").otherwise("clean"))
+
+
 def clean_events(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Standardized events without a reject reason, de-duplicated by record."""
     extra = keep or []

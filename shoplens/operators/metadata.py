@@ -17,8 +17,8 @@ from shoplens.operators.sequences import previous_row
 METADATA_FIELDS = list(schemas.METADATA_WIRE)
 
 
-def decode_strict_metadata(raw: DataFrame) -> DataFrame:
-    """One typed row per changelog record; a malformed payload raises an error.
+def decode_strict_metadata(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per changelog record; a malformed payload raises an error. ``keep`` names further columns.
 
     The check is a filter that every record passes or fails the job on, so it
     runs whichever columns a consumer reads, also for a plain count.
@@ -38,17 +38,16 @@ def decode_strict_metadata(raw: DataFrame) -> DataFrame:
     valid = (obj.isNotNull() & J.only_fields(obj, METADATA_FIELDS) & string_or_null("productId")
              & string_or_null("name") & string_or_null("category") & price_ok)
     deleted = F.col("payload").isNull()
-    checked = (F.when(deleted | F.coalesce(valid, F.lit(False)), F.lit(True))
-               .otherwise(F.raise_error(F.concat(F.lit("malformed metadata payload at log_offset "),
-                                                 F.col("log_offset").cast("string")))).cast("boolean"))
 
     def text(n):
         return F.when(J.is_string(k[n]), J.as_text(v[n]))
 
-    return parsed.filter(checked).select("log_offset", "record_time", "record_key", deleted.alias("is_delete"),
-                         text("productId").alias("product_id"), text("name").alias("name"),
-                         text("category").alias("category"),
-                         F.when(~deleted, price).alias("base_price"))
+    typed = J.filter_barrier(parsed.select(
+        "log_offset", "record_time", "record_key", deleted.alias("is_delete"), text("productId").alias("product_id"),
+        text("name").alias("name"), text("category").alias("category"), F.when(~deleted, price).alias("base_price"),
+        (deleted | F.coalesce(valid, F.lit(False))).alias("_valid"), *keep))
+    malformed = F.concat(F.lit("malformed metadata payload at log_offset "), F.col("log_offset").cast("string"))
+    return typed.filter(F.col("_valid") | F.raise_error(malformed).cast("boolean")).drop("_valid")
 
 
 def metadata_latest(raw: DataFrame) -> DataFrame:
@@ -70,13 +69,15 @@ def metadata_latest(raw: DataFrame) -> DataFrame:
 OFFSET_BUCKET = 1_000_000
 
 
-def with_next_record_time(decoded: DataFrame) -> DataFrame:
+def with_next_record_time(raw: DataFrame) -> DataFrame:
     """Add ``valid_to``: the record time of the next record (by offset) of the same key.
 
+    Works on raw records, as the walk reads them twice and payloads should be parsed once.
+
     Walks each key's log backwards in offset buckets, so a key with a very long
     history is not sorted whole on one task.
     """
-    backwards = decoded.withColumn("_rev", -F.col("log_offset"))
+    backwards = raw.withColumn("_rev", -F.col("log_offset"))
     nxt = previous_row(backwards, ["record_key"], ["_rev"], F.col("_rev"), ["record_time"],
                        bucket_ms=OFFSET_BUCKET, prefix="next_")
     return nxt.withColumnRenamed("next_record_time", "valid_to").drop("_rev")
@@ -88,8 +89,7 @@ def metadata_versions(raw: DataFrame) -> DataFrame:
     ``valid_to`` is the record time of the next record of the same key
     (delete or not).
     """
-    decoded = decode_strict_metadata(raw)
-    return (with_next_record_time(decoded)
+    return (decode_strict_metadata(with_next_record_time(raw), keep=("valid_to",))
             .filter(~F.col("is_delete"))
             .select(F.col("record_key").alias("product_id"), "log_offset", "name", "category", "base_price",
                     F.col("record_time").alias("valid_from"), "valid_to",

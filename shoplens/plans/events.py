@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplens import schemas
 from shoplens.operators import events as ev_ops
 from shoplens.operators import metadata as meta_ops
 from shoplens.operators import windows as win_ops
+from shoplens.session import job_folder, written
 from shoplens.sources import tables
 
 
@@ -27,9 +29,14 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_events(spark, data_dir)
 
 
-def standardize_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with standardized fields and a reject reason (NULL when clean)."""
-    return ev_ops.standardize_events(tables.read_event_log(spark, data_dir))
+def standardize_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write clean events to ``part=clean`` and rejects with reason and raw payload to ``part=quarantine``.
+
+    Returns every record with its standardized fields and reject reason (NULL when clean).
+    """
+    records = ev_ops.with_quarantine(tables.read_event_log(spark, data_dir))
+    table = written(records, path or job_folder(spark, "standardized_events"), partition_by="part")
+    return table.select(*schemas.EVENT_COLUMNS, "reject_reason")
 
 
 def drop_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +65,10 @@ def decode_strict_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("log_offset", "record_key", "is_delete", "product_id", "name", "category", "base_price"))
 
 
-def metadata_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metadata history with validity intervals."""
-    return meta_ops.metadata_versions(tables.read_metadata_log(spark, data_dir))
+def metadata_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the metadata history with validity intervals as a table and return it."""
+    versions = meta_ops.metadata_versions(tables.read_metadata_log(spark, data_dir))
+    return written(versions, path or job_folder(spark, "metadata_versions"))
 
 
 def metadata_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +81,20 @@ def window_stats_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return win_ops.window_stats(valid_events(spark, data_dir))
 
 
-def product_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: hopping-window statistics per product joined to current metadata."""
+def product_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hopping-window statistics per product joined to current metadata, not yet written."""
     return win_ops.product_analytics(valid_events(spark, data_dir), current_metadata(spark, data_dir))
 
 
+def product_analytics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Flagship: write the window statistics as a table keyed by product and return it.
+
+    Each file is sorted by product and window, so a lookup of one product skips most row groups.
+    """
+    stats = product_statistics(spark, data_dir).sortWithinPartitions("product_id", "window_start")
+    return written(stats, path or job_folder(spark, "product_analytics"))
+
+
 def tumbling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship's statistics in disjoint 5-minute windows."""
     return win_ops.product_analytics(valid_events(spark, data_dir), current_metadata(spark, data_dir),
@@ -122,13 +139,11 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts of products without current metadata (the rows the flagship join loses)."""
-    meta = current_metadata(spark, data_dir).select("product_id")
-    ev = valid_events(spark, data_dir)
-    return (ev.join(meta, "product_id", "left_anti")
-            .groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("event_count"),
-                 F.unix_millis(F.min("event_time")).alias("first_event"),
-                 F.unix_millis(F.max("event_time")).alias("last_event")))
+    counts = (valid_events(spark, data_dir).groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("event_count"),
+                   F.unix_millis(F.min("event_time")).alias("first_event"),
+                   F.unix_millis(F.max("event_time")).alias("last_event")))
+    return counts.join(current_metadata(spark, data_dir).select("product_id"), "product_id", "left_anti")
 
 
 def category_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shoplens.operators import alerts as alert_ops
 from shoplens.operators import approx as approx_ops
 from shoplens.operators import insights as ins_ops
 from shoplens.operators import windows as win_ops
-from shoplens.plans.events import clean_events, current_metadata, product_analytics, valid_events
+from shoplens.plans.events import clean_events, current_metadata, product_statistics, valid_events
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import read_table
 
@@ -76,12 +76,12 @@ def running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top products per hopping window by views gained over the previous window."""
-    return ins_ops.trending_products(product_analytics(spark, data_dir), k)
+    return ins_ops.trending_products(product_statistics(spark, data_dir), k)
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship window rows breaching active alert rules."""
-    return alert_ops.threshold_alerts(product_analytics(spark, data_dir), read_table(spark, data_dir, "alert_rules"))
+    return alert_ops.threshold_alerts(product_statistics(spark, data_dir), read_table(spark, data_dir, "alert_rules"))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from shoplens.functions.time import utc_day
 from shoplens.operators import codec
 from shoplens.operators import insights as ins_ops
 from shoplens.operators import maintenance as m_ops
-from shoplens.plans.events import clean_events, current_metadata, product_analytics as flagship
+from shoplens.plans.events import clean_events, current_metadata, product_statistics as flagship
 from shoplens.session import job_folder
 from shoplens.sources.keyed_log import append_keyed_log, read_keyed_log
 from shoplens.sources.tables import read_if_exists, read_metadata_log, read_table

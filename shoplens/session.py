@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "shoplens",
@@ -58,3 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a job's result table to ``path``, replacing an earlier run's, and return the written rows."""
+    writer = rows.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

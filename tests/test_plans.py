@@ -4,6 +4,17 @@ and scans read only the columns a job needs."""
 import pytest
 
 from shoplens.jobs import JOBS
+from shoplens.operators import events as ev_ops
+from shoplens.operators import metadata as meta_ops
+from shoplens.plans.events import product_statistics
+from shoplens.sources.tables import read_event_log, read_metadata_log
+
+# Jobs that write a table return the written rows, so their own plan is checked before it is written.
+PLANS = JOBS | {
+    "product_analytics": product_statistics,
+    "standardize_events": lambda spark, data_dir: ev_ops.with_quarantine(read_event_log(spark, data_dir)),
+    "metadata_versions": lambda spark, data_dir: meta_ops.metadata_versions(read_metadata_log(spark, data_dir)),
+}
 
 BATCH_JOBS = ["product_analytics", "tumbling_stats", "category_window_stats", "user_sessions", "interaction_patterns",
               "cart_abandonment", "threshold_alerts", "product_analytics_as_of", "enrich_events", "trending_products",
@@ -19,7 +30,7 @@ LOGS_READ = {"product_analytics": 2, "tumbling_stats": 2, "category_window_stats
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_shape(spark, small_dir, name):
-    df = JOBS[name](spark, small_dir)
+    df = PLANS[name](spark, small_dir)
     physical = df._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in physical, f"{name} plans {node}"
@@ -29,7 +40,7 @@ def test_plan_shape(spark, small_dir, name):
 
 
 def test_flagship_scan_prunes_columns(spark, small_dir):
-    physical = JOBS["product_analytics"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    physical = PLANS["product_analytics"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     event_scans = [line for line in physical.splitlines() if "FileScan parquet" in line and "payload" in line
                    and "log_partition" in line]
     assert event_scans
