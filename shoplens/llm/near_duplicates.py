@@ -62,7 +62,8 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float) -> float:
     if not len(a) or not len(b) or min(len(a), len(b)) < at_least * max(len(a), len(b)):
         return 0.0
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (len(a) + len(b)) * (1 - at_least) / (1 + at_least)
+    # The margin keeps a whole-numbered band from being rounded below its width.
+    band = (len(a) + len(b)) * (1 - at_least) / (1 + at_least) + 1e-6
     close = np.abs(i - j) <= band
     j = j[close][np.argsort(i[close])]
     matched = len(j)

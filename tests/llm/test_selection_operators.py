@@ -8,7 +8,7 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.embedding_links import link_vectors
 from shoplens.llm.language import predict_language, train_language_model
 from shoplens.llm.mixing import mix_sources
-from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.near_duplicates import aligned_similarity, near_duplicates, shingles
 from shoplens.llm.secrets import find_secrets, labelled_samples, train_pair_scores
 from shoplens.llm.url_trust import judge_urls
 
@@ -31,6 +31,13 @@ def test_large_group_of_near_copies_is_one_class(documents, words):
     assert {r["class_id"] for r in near_duplicates(documents(texts)).collect()} == {0}
 
 
+@pytest.mark.parametrize("length", [4, 20, 100, 400])
+def test_a_fifth_of_the_shingles_added_at_either_end(words, length):
+    text, more = words(length + 4, 6), words(length // 4, 7)
+    for longer in (f"{more} {text}", f"{text} {more}"):
+        assert aligned_similarity(shingles(text), shingles(longer), 0.8) == 0.8
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (41, 40), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
