@@ -10,6 +10,11 @@ Exact copies are collapsed first. In each bucket of equal sketches every text is
 compared with the bucket's leaders, not with all others, so a group of any size
 costs a bounded number of comparisons per text. Texts that match no leader get
 new leaders among themselves in the next round.
+
+Buckets whose texts are then still in several groups are finished exactly. Their
+texts meet again by their rarest shingles, of which any two similar texts share
+one, and those of different groups are compared. Texts that only have a common
+template alike do not meet, however many there are.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from shoplens.llm.fingerprints import BASE, mix, occurrence_labelled, word_hashe
 from shoplens.llm.text import broadcast_if_small, stored, table
 
 WORDS = 5
+SLOTS = 1 << 22
 
 
 def shingles(text: str, size: int = WORDS) -> np.ndarray:
@@ -88,6 +94,46 @@ def _sketch(sketches: int, picks: int):
     return run
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _shingle_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(SLOTS, np.int64)
+    for f in frames:
+        for text in f["text"]:
+            np.add.at(counts, _slots(shingles(text)), 1)
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"slot": used, "n": counts[used]})
+
+
+def rarest_shingles(grams: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles by which a text can meet similar ones, rarest first, and the reach of each.
+
+    All texts order their shingles alike, by ``counts`` and then by value. If the
+    first one that two texts share has k shingles of a text from it on, they share
+    at most k. ``reach`` is the number of shingles up to which another text can then
+    still have the similarity ``threshold``.
+    """
+    n = len(grams)
+    first = np.lexsort((grams, counts[_slots(grams)]))[:int(n * (1 - threshold) + 1e-6) + 1]
+    return grams[first], (n - np.arange(len(first))) * (1 + threshold) / threshold - n + 1e-6
+
+
+def _meeting_points(counts: np.ndarray, threshold: float):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if f.empty:
+                continue
+            all_grams = [shingles(text) for text in f["text"]]
+            grams, reach = zip(*[rarest_shingles(g, counts, threshold) for g in all_grams])
+            times = [len(g) for g in grams]
+            yield pd.DataFrame({"gram": np.concatenate(grams).view(np.int64), "component": np.repeat(f["component"].to_numpy(), times),
+                                "doc_id": np.repeat(f["doc_id"].to_numpy(), times),
+                                "size": np.repeat([len(g) for g in all_grams], times), "reach": np.concatenate(reach)})
+    return run
+
+
 def _similar(threshold: float):
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -118,7 +164,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, sketches: int = 16,
     pairs_of_keys = F.transform("keys", lambda k, i: F.xxhash64(k, F.element_at("keys", (i + 1) % sketches + 1)))
     members = texts.select("text_id", F.explode(F.concat("keys", pairs_of_keys)).alias("key"))
     crowded = members.groupBy("key").count().filter("count > 1").select("key")
-    members = stored(members.join(crowded, "key", "left_semi"), "buckets")
+    buckets = members = stored(members.join(crowded, "key", "left_semi"), "buckets")
 
     links = []
     for turn in range(rounds):
@@ -144,11 +190,43 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, sketches: int = 16,
         edges = edges.unionByName(link)
     repeated = sketched.filter("digest is not null").join(texts.select("digest", "text_id"), "digest").select("doc_id", "text_id")
     groups = connected_components(edges.unionByName(repeated.select(F.col("doc_id").alias("a"), F.col("text_id").alias("b"))))
+    placed = stored(buckets.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
+                    .select("key", F.col("text_id").alias("doc_id"), F.coalesce("component", "text_id").alias("component")), "placed")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    unsettled = stored(placed.join(mixed, "key", "left_semi").select("doc_id", "component").distinct(), "unsettled")
+    links_between = stored(_verified(own, _meetings(own, unsettled, threshold), threshold), "links")
+    if not links_between.isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links_between))
     found = (sketched.select("doc_id").distinct().join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
+def _meetings(own: DataFrame, unsettled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts in different components, with all similar ones among them.
+
+    ``unsettled`` has the texts' (doc_id, component).
+    """
+    texts = own.join(broadcast_if_small(unsettled), "doc_id").dropDuplicates(["doc_id"])
+    # Shingles that share a slot are counted together, which changes their order but no result.
+    found = texts.mapInPandas(_shingle_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.float32)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    points = stored(texts.mapInPandas(_meeting_points(counts, threshold), "gram long, component long, doc_id long, size int, reach double"),
+                    "meeting-points")
+    # One of two texts is the shorter, and only a shingle that reaches its own size can be where it meets a longer one.
+    shorter = points.filter("reach >= size")
+    extent = [F.min("size").alias("size"), F.max("reach").alias("reach")]
+    groups = (shorter.groupBy("gram", "component").agg(*extent).alias("s")
+              .join(points.groupBy("gram", "component").agg(*extent).alias("l"),
+                    F.expr("s.gram = l.gram and s.component <> l.component and l.size <= s.reach and s.size <= l.reach"))
+              .select("s.gram", F.col("s.component").alias("short"), F.col("l.component").alias("long")))
+    return (groups.alias("g")
+            .join(shorter.alias("s"), F.expr("g.gram = s.gram and g.short = s.component"))
+            .join(points.alias("l"), F.expr("g.gram = l.gram and g.long = l.component and s.size <= l.size and l.size <= s.reach and s.size <= l.reach"))
+            .select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct())
+
+
 def _verified(own: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar."""
     pairs = stored(pairs, "pairs")

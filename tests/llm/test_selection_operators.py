@@ -31,6 +31,15 @@ def test_large_group_of_near_copies_is_one_class(documents, words):
     assert {r["class_id"] for r in near_duplicates(documents(texts)).collect()} == {0}
 
 
+def test_near_copies_within_a_large_family_on_one_template(documents, words):
+    template, texts = words(44, 8), []
+    for i in range(300):
+        own = words(12, 100 + i).split()
+        texts += [" ".join([template, *own]), " ".join([template, *own[:5], "changed", *own[6:]])]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 @pytest.mark.parametrize("length", [4, 20, 100, 400])
 def test_a_fifth_of_the_shingles_added_at_either_end(words, length):
     text, more = words(length + 4, 6), words(length // 4, 7)
