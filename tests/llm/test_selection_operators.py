@@ -31,6 +31,17 @@ def test_large_group_of_near_copies_is_one_class(documents, words):
     assert {r["class_id"] for r in near_duplicates(documents(texts)).collect()} == {0}
 
 
+def groups_of_all_pairs(texts):
+    """The smallest index in each text's group, from comparing all pairs."""
+    grams, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for j in range(len(texts)):
+        for i in range(j):
+            if group[i] != group[j] and aligned_similarity(grams[i], grams[j], 0.8) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
 def test_near_copies_within_a_large_family_on_one_template(documents, words):
     template, texts = words(44, 8), []
     for i in range(300):
@@ -40,6 +51,21 @@ def test_near_copies_within_a_large_family_on_one_template(documents, words):
     assert got == {i: i - i % 2 for i in range(600)}
 
 
+def test_versions_linked_only_through_one_text_stay_together(documents, words):
+    """Each family has one text that all others were edited from, and few of these are similar to each other."""
+    texts = []
+    for family in range(4):
+        base = words(100, 500 + family).split()
+        edits = np.random.default_rng(family).permutation(np.arange(5, 95, 5))
+        places = [(int(a), int(b)) for a in edits[:9] for b in edits[9:]]
+        versions = [" ".join(f"edit{k}" if at in pair else word for at, word in enumerate(base)) for k, pair in enumerate(places)]
+        texts += versions[:40] + [" ".join(base)] + versions[40:]
+    want = groups_of_all_pairs(texts)
+    assert len(set(want)) == 4
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(texts)).collect()}
+    assert got == dict(enumerate(want))
+
+
 @pytest.mark.parametrize("length", [4, 20, 100, 400])
 def test_a_fifth_of_the_shingles_added_at_either_end(words, length):
     text, more = words(length + 4, 6), words(length // 4, 7)
