@@ -64,13 +64,13 @@ def _moved_up(nodes: DataFrame) -> DataFrame:
 
 
 def _peel_below(top: int):
-    """Peel conversations that share their first ``top`` turns from their greatest depth up to ``top``."""
-    def peel(ended: pd.DataFrame) -> pd.DataFrame:
+    """Peel from the greatest depth up to ``top``; a partition holds all conversations with the same first ``top`` turns."""
+    def peel(ended: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_depth, nodes = defaultdict(list), []
-        for row in ended.itertuples(index=False):
+        for row in (row for f in ended for row in f.itertuples(index=False)):
             by_depth[len(row.words)].append([row.keys, row.words, row.conv_id, row.n_convs, 0, 0, 0])
         survivors = []
-        for depth in range(max(by_depth), top - 1, -1):
+        for depth in range(max(by_depth, default=0), top - 1, -1):
             level = {}
             for entry in by_depth[depth] + survivors:
                 node = level.setdefault(entry[0][depth], entry)
@@ -84,7 +84,7 @@ def _peel_below(top: int):
                 low = 0 if depth == top else depth - 1
                 nodes.append((keys[low:depth + 1], words[low:depth], conv_id, n_convs, children, leaves, saved, depth))
                 survivors.append([keys, words, conv_id, n_convs, 1, leaves, saved])
-        return pd.DataFrame(nodes, columns=["keys", "words", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "depth"])
+        yield pd.DataFrame(nodes, columns=["keys", "words", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "depth"])
     return peel
 
 
@@ -153,7 +153,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, few_tu
     survivors = None
     if depth < top:
         shared = F.element_at("keys", depth + 2)
-        ended.filter(F.col("depth") > depth).groupBy(shared).applyInPandas(_peel_below(depth + 1), f"{NODE}, depth int").write.parquet(f"{folder}/below")
+        (ended.filter(F.col("depth") > depth).repartition(shared).mapInPandas(_peel_below(depth + 1), f"{NODE}, depth int")
+         .write.parquet(f"{folder}/below"))
         survivors = level("below").filter(F.col("depth") == depth + 1)
     for d in range(depth, -1, -1):
         entries = ended.filter(F.col("depth") == d)
