@@ -125,25 +125,35 @@ def _trimmed(c: Column) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+def _plain_type() -> Column:
+    return F.lower(F.trim(F.col("event_type"), F.lit(WHITESPACE)))
+
+
+def reject_reason() -> Column:
+    """Why a decoded record is no clean event; NULL if it is one."""
+    return (F.when(F.col("decode_error").isin("unparseable", "unknown_field", "bad_value"), F.col("decode_error"))
+            .when(_trimmed(F.col("product_id")).isNull(), F.lit("missing_product"))
+            .when(~_or_false(_plain_type().isin(*schemas.EVENT_TYPES)), F.lit("unknown_type")))
+
+
 def standardize_payloads(raw: DataFrame, keep_decode: bool = False) -> DataFrame:
     """Decoded rows with trimmed ids, trimmed lower-case type and ``reject_reason`` (no de-duplication).
 
     With ``keep_decode`` the untrimmed ``raw_product_id`` and the ``decode_error``
     of the plain decoding are kept as well.
     """
-    d = decode_payloads(raw)
-    pid = _trimmed(F.col("product_id"))
-    etype = F.lower(F.trim(F.col("event_type"), F.lit(WHITESPACE)))
-    reason = (F.when(F.col("decode_error").isin("unparseable", "unknown_field", "bad_value"), F.col("decode_error"))
-              .when(pid.isNull(), F.lit("missing_product"))
-              .when(~_or_false(etype.isin(*schemas.EVENT_TYPES)), F.lit("unknown_type")))
+    return standardize_decoded(decode_payloads(raw), raw.columns, keep_decode)
+
+
+def standardize_decoded(d: DataFrame, columns: list[str], keep_decode: bool = False) -> DataFrame:
+    """``standardize_payloads`` for rows that are decoded already, with their other ``columns``."""
     return d.select(
-        *[c for c in raw.columns],
-        pid.alias("product_id"),
+        *columns,
+        _trimmed(F.col("product_id")).alias("product_id"),
         _trimmed(F.col("user_id")).alias("user_id"),
-        etype.alias("event_type"),
+        _plain_type().alias("event_type"),
         "event_time", "value",
-        reason.alias("reject_reason"),
+        reject_reason().alias("reject_reason"),
         *([F.col("product_id").alias("raw_product_id"), "decode_error"] if keep_decode else []),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoplens import schemas
 from shoplens.functions import json_fields as J
-from shoplens.operators.sequences import previous_row
+from shoplens.operators.sequences import previous_row, running_before
 
 METADATA_FIELDS = list(schemas.METADATA_WIRE)
 
@@ -83,6 +83,15 @@ def with_next_record_time(raw: DataFrame) -> DataFrame:
     return nxt.withColumnRenamed("next_record_time", "valid_to").drop("_rev")
 
 
+def with_superseding_time(raw: DataFrame) -> DataFrame:
+    """Add ``superseded_at``: from then on a later record of the key, by offset, was there.
+
+    It differs from the next record's time where record times are not in offset order.
+    """
+    return running_before(raw, ["record_key"], [F.desc("log_offset")], F.floor(F.col("log_offset") / OFFSET_BUCKET), "record_time",
+                          "superseded_at", extreme=F.min, backwards=True)
+
+
 def metadata_versions(raw: DataFrame) -> DataFrame:
     """Every non-delete record with its validity interval ``[valid_from, valid_to)``.
 

@@ -8,18 +8,15 @@ ones (the last row, the latest session start) comes from a small per-bucket
 table whose size is the number of non-empty (key, bucket) pairs, not the
 number of events. The bucket must not decrease along the order.
 
-``prior_max`` does the same for a single global order (arrival order of the
-whole log): the rows are range-partitioned on the order, each range computes
-its running maximum, and the maxima of earlier ranges (one row per range) are
-broadcast back.
+``running_before`` does the same for the largest or smallest earlier value, also in
+a single global order such as the arrival order of the whole log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shoplens.functions.time import HOUR_MS
-from shoplens.session import checkpoint_root
+from shoplens.functions.time import HOUR_MS, MINUTE_MS
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], time_ms: Column, carry: list[str],
@@ -78,26 +75,32 @@ def sessionize(df: DataFrame, key: str, time_ms: str, gap_ms: int, tiebreak: lis
     return joined.select(*cols, F.coalesce(running, F.col("_carried_start")).alias("session_start"))
 
 
-def prior_max(df: DataFrame, order: list[str], value: str, partitions: int | None = None) -> DataFrame:
-    """Add ``prior_max``: the largest ``value`` over rows strictly earlier in the global ``order``.
+def running_before(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column, value: str, name: str,
+                   extreme=F.max, backwards: bool = False) -> DataFrame:
+    """Add ``name``: the extreme of ``value`` over the rows of the same keys strictly earlier in ``order``.
 
-    Range partitioning balances the ranges by sampled quantiles of the order
-    key, so a burst of arrivals is split like any other stretch of the log.
-    The per-range maxima are one row per partition, a bounded table that is
-    broadcast.
+    ``bucket`` must not decrease along the order (not increase with ``backwards``).
+    Without keys the order is global, and one task goes over the buckets' extremes.
+    The rows are read twice, so decode or write them before.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    part_max = ranged.groupBy("_part").agg(F.max(value).alias("_pmax"))
-    before = part_max.select(
-        "_part", F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"))
-    w_in = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_within", F.max(value).over(w_in))
-    joined = within.join(F.broadcast(before), "_part", "left")
-    return joined.select(*df.columns, F.greatest("_within", "_before").alias("prior_max"))
+    earlier = (Window.unboundedPreceding, -1)
+    rows = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(*earlier)
+    across = Window.partitionBy(*keys).orderBy(F.desc("_bucket") if backwards else F.asc("_bucket")).rowsBetween(*earlier)
+    carried = rows.groupBy(*keys, "_bucket").agg(extreme(value).alias("_own")).select(
+        *keys, "_bucket", extreme("_own").over(across).alias("_carried"))
+    pick = F.greatest if extreme is F.max else F.least
+    return (rows.withColumn("_within", extreme(value).over(within)).join(carried, [*keys, "_bucket"], "left")
+            .select(*df.columns, pick("_within", "_carried").alias(name)))
+
+
+def prior_max(df: DataFrame, order: list[str], value: str, bucket_ms: int = MINUTE_MS) -> DataFrame:
+    """Add ``prior_max``: the largest ``value`` over rows that arrived strictly earlier.
+
+    ``order`` starts with the arrival time; the rows are grouped by arrival minute,
+    so a task sorts what arrived in a few minutes.
+    """
+    return running_before(df, [], order, F.floor(F.unix_millis(order[0]) / F.lit(bucket_ms)), value, "prior_max")
 
 
 def interval_lookup(rows: DataFrame, intervals: DataFrame, key: str, row_id: list[str], time_col: str,

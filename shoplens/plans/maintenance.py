@@ -21,28 +21,12 @@ from shoplens.sources.keyed_log import append_keyed_log, read_keyed_log
 from shoplens.sources.tables import read_if_exists, read_metadata_log, read_table
 from shoplens.sources.versioned import VersionedTable
 
-METADATA_SNAPSHOT = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("category", T.StringType()), T.StructField("base_price", T.DoubleType()),
-    T.StructField("log_offset", T.LongType()),
-])
-
 STOCK_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("warehouse_id", T.StringType()),
     T.StructField("quantity", T.IntegerType()), T.StructField("stock_seq", T.LongType()),
 ])
 
 
-def merge_metadata_increment(table: VersionedTable, increment_raw: DataFrame, through_offset: int) -> int:
-    """Merge changelog records up to ``through_offset`` that the table has not merged yet."""
-    _, merged = table.head()
-    pending = increment_raw.filter(F.col("log_offset") <= through_offset)
-    if merged is not None:
-        pending = pending.filter(F.col("log_offset") > merged)
-    new = m_ops.merge_metadata(table.read(), pending)
-    return table.commit(new, max(through_offset, merged or through_offset))
-
-
 def _offset_steps(df: DataFrame, column: str, steps: int) -> list[int]:
     bounds = df.agg(F.min(column), F.max(column)).collect()[0]
     lo, hi = bounds[0], bounds[1]
@@ -55,25 +39,29 @@ def _offset_steps(df: DataFrame, column: str, steps: int) -> list[int]:
 def upsert_metadata_snapshot(spark: SparkSession, data_dir: str, path: str | None = None,
                              increments: int = 3) -> DataFrame:
     """Maintain the current-metadata table by merging the changelog in offset increments."""
-    table = VersionedTable(spark, path or job_folder(spark, "metadata_snapshot"), METADATA_SNAPSHOT)
+    table = m_ops.metadata_table(spark, path or job_folder(spark, "metadata_snapshot"))
     log = read_metadata_log(spark, data_dir)
     for through in _offset_steps(log, "log_offset", increments):
-        merge_metadata_increment(table, log, through)
+        m_ops.merge_metadata_increment(table, log, through)
     return table.read()
 
 
+def stock_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, STOCK_TABLE, ["product_id", "warehouse_id"])
+
+
 def merge_stock_increment(table: VersionedTable, stock: DataFrame, through_seq: int) -> int:
     _, merged = table.head()
     pending = stock.filter(F.col("stock_seq") <= through_seq)
     if merged is not None:
         pending = pending.filter(F.col("stock_seq") > merged)
-    return table.commit(m_ops.merge_stock(table.read(), pending), max(through_seq, merged or through_seq))
+    return table.merge(pending, m_ops.merge_stock, max(through_seq, merged or through_seq))
 
 
 def merge_stock_updates(spark: SparkSession, data_dir: str, path: str | None = None,
                         increments: int = 3) -> DataFrame:
     """Maintain the current stock per (product, warehouse) by upserting stock rows in sequence order."""
-    table = VersionedTable(spark, path or job_folder(spark, "stock_table"), STOCK_TABLE)
+    table = stock_table(spark, path or job_folder(spark, "stock_table"))
     stock = read_table(spark, data_dir, "stock_levels")
     for through in _offset_steps(stock, "stock_seq", increments):
         merge_stock_increment(table, stock, through)

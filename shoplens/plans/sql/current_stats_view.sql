@@ -1 +1 @@
-SELECT * FROM flagship
+SELECT * FROM stream_flagship

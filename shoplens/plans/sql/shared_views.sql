@@ -90,6 +90,24 @@ stats_all AS (
          window_start, window_start + 300000 AS window_end
   FROM ev_hop GROUP BY product_id, window_start
 ),
+-- Valid events with the latest event time that had arrived before, and their windows that had not ended 1435 minutes before it.
+ev_seen AS (
+  SELECT *, max(event_ms) OVER (ORDER BY record_time, log_partition, log_offset
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM valid_events
+),
+ev_on_time AS (
+  SELECT e.*, (e.event_ms // 60000 - r.i) * 60000 AS window_start
+  FROM ev_seen e, range(5) r(i)
+  WHERE e.seen IS NULL OR (e.event_ms // 60000 - r.i) * 60000 + 300000 > e.seen - 86100000
+),
+stream_flagship AS (
+  SELECT s.product_id, m.name, m.category, m.base_price, s.view_count, s.unique_users, s.total_value,
+         s.unique_users / s.view_count AS conversion_rate, s.window_start, s.window_start + 300000 AS window_end
+  FROM (SELECT product_id, window_start, count(*) AS view_count, count(DISTINCT user_id) AS unique_users, sum(value) AS total_value
+        FROM ev_on_time GROUP BY product_id, window_start) s
+  JOIN meta_latest m USING (product_id)
+),
 flagship AS (
   SELECT s.product_id, m.name, m.category, m.base_price, s.view_count, s.unique_users, s.total_value,
          s.conversion_rate, s.window_start, s.window_end

@@ -1,6 +1,6 @@
 versions AS (
   SELECT record_key AS product_id, name, category, base_price, is_delete, record_time AS vfrom,
-         lead(record_time) OVER (PARTITION BY record_key ORDER BY log_offset) AS vto
+         min(record_time) OVER (PARTITION BY record_key ORDER BY log_offset ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS vto
   FROM meta_decoded
 )
 SELECT e.log_partition, e.log_offset, e.product_id, e.user_id, e.event_type, make_timestamp(e.event_ms * 1000) AS event_time,

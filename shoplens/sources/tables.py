@@ -36,11 +36,28 @@ def read_metadata_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.METADATA_LOG).parquet(table_path(data_dir, "metadata_log"))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The store that holds ``path``, and the path as it names it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    fs, located = _file_system(spark, path)
+    return fs.exists(located) and fs.getFileStatus(located).isFile()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, located = _file_system(spark, path)
+    return fs.exists(located)
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Move a finished folder to where readers look, in one step on file systems that rename in one step."""
+    fs, to = _file_system(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_file_system(spark, staged)[1], to):
+        raise OSError(f"cannot move {staged} to {target}")
 
 
 def _stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:

@@ -8,36 +8,36 @@ import datetime as dt
 import pytest
 
 from shoplens import schemas
+from shoplens.operators.maintenance import merge_metadata_increment, metadata_table
 from shoplens.plans import maintenance
 from shoplens.sources.keyed_log import append_keyed_log
-from shoplens.sources.versioned import VersionedTable
 from tests.helpers import meta_json, metadata_log
 
 
 def test_malformed_increment_leaves_snapshot_unchanged(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "snap"), maintenance.METADATA_SNAPSHOT)
+    table = metadata_table(spark, str(tmp_path / "snap"))
     good = metadata_log(spark, [(0, 0, "A", meta_json("A", "a", "x", 1.0)), (1, 1, "B", meta_json("B", "b", "y", 2.0))])
-    maintenance.merge_metadata_increment(table, good, 1)
+    merge_metadata_increment(table, good, 1)
     before = (table.head(), sorted(table.read().collect()))
     bad = metadata_log(spark, [(2, 2, "A", meta_json("A", "a", "x", 3.0)), (3, 3, "B", "{bad")])
     with pytest.raises(Exception, match="malformed metadata"):
-        maintenance.merge_metadata_increment(table, bad, 3)
+        merge_metadata_increment(table, bad, 3)
     assert (table.head(), sorted(table.read().collect())) == before
 
 
 def test_delete_then_recreate(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "snap"), maintenance.METADATA_SNAPSHOT)
+    table = metadata_table(spark, str(tmp_path / "snap"))
     log = metadata_log(spark, [(0, 0, "A", meta_json("A", "a", "x", 1.0)), (1, 1, "A", None),
                                (2, 2, "A", meta_json("A", "a2", "x", 5.0))])
-    maintenance.merge_metadata_increment(table, log, 1)
+    merge_metadata_increment(table, log, 1)
     assert table.read().count() == 0
-    maintenance.merge_metadata_increment(table, log, 2)
+    merge_metadata_increment(table, log, 2)
     rows = table.read().collect()
     assert [(r["product_id"], r["name"], r["base_price"], r["log_offset"]) for r in rows] == [("A", "a2", 5.0, 2)]
 
 
 def test_stale_stock_rows_change_nothing(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "stock"), maintenance.STOCK_TABLE)
+    table = maintenance.stock_table(spark, str(tmp_path / "stock"))
     rows = spark.createDataFrame([(1, "P", "W", 5), (3, "P", "W", 7), (2, "P", "W", 9), (4, "Q", None, 1)],
                                  "stock_seq bigint, product_id string, warehouse_id string, quantity int")
     maintenance.merge_stock_increment(table, rows, 4)
@@ -68,3 +68,17 @@ def test_second_publish_continues_the_offsets(spark, tmp_path):
         append_keyed_log(records, out)
     offsets = [r[0] for r in spark.read.parquet(out).select("log_offset").collect()]
     assert len(set(offsets)) == 4
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    table = metadata_table(spark, str(tmp_path / "snap"))
+    names = [f"P{i}" for i in range(40)]
+    first = metadata_log(spark, [(i, i, n, meta_json(n, "old", "x", 1.0)) for i, n in enumerate(names)])
+    merge_metadata_increment(table, first, 39)
+    merge_metadata_increment(table, metadata_log(spark, [(40, 40, "P7", meta_json("P7", "new", "x", 2.0)), (41, 41, "P8", None)]), 41)
+    assert len(list((tmp_path / "snap" / "v=1").glob("bucket=*"))) > 2
+    assert len(list((tmp_path / "snap" / "v=2").glob("bucket=*"))) <= 2
+    again = metadata_table(spark, str(tmp_path / "snap"))
+    rows = {r["product_id"]: r["name"] for r in again.read().collect()}
+    assert again.head() == (2, 41)
+    assert rows == {n: "new" if n == "P7" else "old" for n in names if n != "P8"}

@@ -38,14 +38,14 @@ def test_clean_events_round_trip(spark, small_dir, tmp_path):
 
 def test_upsert_is_idempotent(spark, small_dir, tmp_path):
     from shoplens.sources.tables import read_metadata_log
-    from shoplens.sources.versioned import VersionedTable
-    table = VersionedTable(spark, str(tmp_path / "snap"), maintenance.METADATA_SNAPSHOT)
+    from shoplens.operators.maintenance import merge_metadata_increment, metadata_table
+    table = metadata_table(spark, str(tmp_path / "snap"))
     log = read_metadata_log(spark, small_dir)
     top = log.agg(F.max("log_offset")).collect()[0][0]
-    maintenance.merge_metadata_increment(table, log, top // 2)
-    maintenance.merge_metadata_increment(table, log, top)
+    merge_metadata_increment(table, log, top // 2)
+    merge_metadata_increment(table, log, top)
     first = sorted(table.read().collect())
-    maintenance.merge_metadata_increment(table, log, top)
+    merge_metadata_increment(table, log, top)
     assert sorted(table.read().collect()) == first
     expected = events.metadata_latest(spark, small_dir).collect()
     assert_same_rows(table.read(), table.read().columns, expected, "upsert")
