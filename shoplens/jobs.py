@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from shoplens.plans import catalog, events, insights, maintenance, quality
+from shoplens.plans import catalog, events, insights, maintenance, quality, reconciliation
 from shoplens.streaming import jobs as streaming
 
 JOBS = {
@@ -60,6 +60,10 @@ JOBS = {
     "heavy_hitter_products": insights.heavy_hitter_products,
     "product_analytics_as_of": insights.product_analytics_as_of,
     "category_daily_revenue": insights.category_daily_revenue,
+    "unusual_event_patterns": insights.unusual_event_patterns,
+    "price_change_impact": insights.price_change_impact,
+    "promotion_candidates": insights.promotion_candidates,
+    "user_retention": insights.user_retention,
     "late_events": quality.late_events,
     "event_quality_report": quality.event_quality_report,
     "upsert_metadata_snapshot": maintenance.upsert_metadata_snapshot,
@@ -72,6 +76,7 @@ JOBS = {
     "decode_strict_stats": maintenance.decode_strict_stats,
     "stream_product_analytics": streaming.stream_product_analytics,
     "current_stats_view": streaming.current_stats_view_job,
+    "reconcile_product_analytics": reconciliation.reconcile_product_analytics,
     "stream_tumbling_stats": streaming.stream_tumbling_stats,
     "stream_threshold_alerts": streaming.stream_threshold_alerts,
     "stream_running_stats": streaming.stream_running_stats,

@@ -88,8 +88,8 @@ def with_superseding_time(raw: DataFrame) -> DataFrame:
 
     It differs from the next record's time where record times are not in offset order.
     """
-    return running_before(raw, ["record_key"], [F.desc("log_offset")], F.floor(F.col("log_offset") / OFFSET_BUCKET), "record_time",
-                          "superseded_at", extreme=F.min, backwards=True)
+    return running_before(raw, ["record_key"], [F.desc("log_offset")], F.floor(F.col("log_offset") / OFFSET_BUCKET),
+                          {"superseded_at": "record_time"}, gather=F.min, backwards=True)
 
 
 def metadata_versions(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ ones (the last row, the latest session start) comes from a small per-bucket
 table whose size is the number of non-empty (key, bucket) pairs, not the
 number of events. The bucket must not decrease along the order.
 
-``running_before`` does the same for the largest or smallest earlier value, also in
+``running_before`` does the same for sums and extremes of earlier values, also in
 a single global order such as the arrival order of the whole log.
 """
 
@@ -75,23 +75,28 @@ def sessionize(df: DataFrame, key: str, time_ms: str, gap_ms: int, tiebreak: lis
     return joined.select(*cols, F.coalesce(running, F.col("_carried_start")).alias("session_start"))
 
 
-def running_before(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column, value: str, name: str,
-                   extreme=F.max, backwards: bool = False) -> DataFrame:
-    """Add ``name``: the extreme of ``value`` over the rows of the same keys strictly earlier in ``order``.
+def _plus(a: Column | str, b: Column | str) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
 
-    ``bucket`` must not decrease along the order (not increase with ``backwards``).
-    Without keys the order is global, and one task goes over the buckets' extremes.
-    The rows are read twice, so decode or write them before.
+
+def running_before(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column, values: dict[str, str],
+                   gather=F.max, backwards: bool = False) -> DataFrame:
+    """Add columns gathered over the rows of the same keys strictly earlier in ``order``.
+
+    ``values`` maps each new column to the one whose largest (``F.max``), smallest (``F.min``) or
+    summed (``F.sum``) earlier value it takes. ``bucket`` must not decrease along the order (not
+    increase with ``backwards``). Without keys the order is global, and one task goes over
+    one row per bucket. The rows are read twice, so decode or write them before.
     """
     earlier = (Window.unboundedPreceding, -1)
     rows = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(*earlier)
     across = Window.partitionBy(*keys).orderBy(F.desc("_bucket") if backwards else F.asc("_bucket")).rowsBetween(*earlier)
-    carried = rows.groupBy(*keys, "_bucket").agg(extreme(value).alias("_own")).select(
-        *keys, "_bucket", extreme("_own").over(across).alias("_carried"))
-    pick = F.greatest if extreme is F.max else F.least
-    return (rows.withColumn("_within", extreme(value).over(within)).join(carried, [*keys, "_bucket"], "left")
-            .select(*df.columns, pick("_within", "_carried").alias(name)))
+    carried = rows.groupBy(*keys, "_bucket").agg(*[gather(v).alias(f"_own_{n}") for n, v in values.items()]).select(
+        *keys, "_bucket", *[gather(f"_own_{n}").over(across).alias(f"_carried_{n}") for n in values])
+    both = {F.max: F.greatest, F.min: F.least, F.sum: _plus}[gather]
+    return (rows.withColumns({f"_within_{n}": gather(v).over(within) for n, v in values.items()}).join(carried, [*keys, "_bucket"], "left")
+            .select(*df.columns, *[both(f"_within_{n}", f"_carried_{n}").alias(n) for n in values]))
 
 
 def prior_max(df: DataFrame, order: list[str], value: str, bucket_ms: int = MINUTE_MS) -> DataFrame:
@@ -100,7 +105,7 @@ def prior_max(df: DataFrame, order: list[str], value: str, bucket_ms: int = MINU
     ``order`` starts with the arrival time; the rows are grouped by arrival minute,
     so a task sorts what arrived in a few minutes.
     """
-    return running_before(df, [], order, F.floor(F.unix_millis(order[0]) / F.lit(bucket_ms)), value, "prior_max")
+    return running_before(df, [], order, F.floor(F.unix_millis(order[0]) / F.lit(bucket_ms)), {"prior_max": value})
 
 
 def interval_lookup(rows: DataFrame, intervals: DataFrame, key: str, row_id: list[str], time_col: str,

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplens.operators import alerts as alert_ops
 from shoplens.operators import approx as approx_ops
 from shoplens.operators import insights as ins_ops
+from shoplens.operators import marketing
 from shoplens.operators import windows as win_ops
-from shoplens.plans.events import clean_events, current_metadata, product_statistics, valid_events
+from shoplens.plans.events import clean_events, current_metadata, metadata_price_changes, product_statistics, valid_events
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import read_table
 
@@ -127,3 +128,25 @@ def product_analytics_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, revenue and distinct buyers per category and UTC day."""
     return ins_ops.category_daily_revenue(clean_events(spark, data_dir), current_metadata(spark, data_dir))
+
+
+def unusual_event_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a product has far more or fewer events than in the 24 hours before."""
+    checkpoint_root(spark)
+    return alert_ops.unusual_hours(alert_ops.hourly_counts(valid_events(spark, data_dir)).checkpoint(eager=True))
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, purchases and revenue of a product in the day before and the day after each price change."""
+    return marketing.price_change_impact(checkpointed_clean_events(spark, data_dir), metadata_price_changes(spark, data_dir))
+
+
+def promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in stock, much viewed, but bought less often than their category."""
+    return marketing.promotion_candidates(purchase_conversion(spark, data_dir), current_metadata(spark, data_dir),
+                                          read_table(spark, data_dir, "stock_levels"))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first-day cohort come back on each later day."""
+    return marketing.user_retention(clean_events(spark, data_dir))
