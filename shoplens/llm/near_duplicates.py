@@ -13,8 +13,8 @@ new leaders among themselves in the next round.
 
 Buckets whose texts are then still in several groups are finished exactly. Their
 texts meet again by their rarest shingles, of which any two similar texts share
-one, and those of different groups are compared. Texts that only have a common
-template alike do not meet, however many there are.
+one, and those of different groups are compared: one by one where few texts share a
+shingle, in packed blocks where many do.
 """
 
 from __future__ import annotations
@@ -29,11 +29,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.crowded_shingles import crowded_links
 from shoplens.llm.fingerprints import BASE, mix, occurrence_labelled, word_hashes
 from shoplens.llm.text import broadcast_if_small, stored, table
 
 WORDS = 5
 SLOTS = 1 << 22
+# Up to so many texts of a shingle are paired one by one.
+CROWD = 20
 
 
 def shingles(text: str, size: int = WORDS) -> np.ndarray:
@@ -194,7 +197,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, sketches: int = 16,
                     .select("key", F.col("text_id").alias("doc_id"), F.coalesce("component", "text_id").alias("component")), "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     unsettled = stored(placed.join(mixed, "key", "left_semi").select("doc_id", "component").distinct(), "unsettled")
-    links_between = stored(_verified(own, _meetings(own, unsettled, threshold), threshold), "links")
+    links_between = stored(_links_between(own, unsettled, threshold), "links")
     if not links_between.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links_between))
     found = (sketched.select("doc_id").distinct().join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -202,8 +205,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, sketches: int = 16,
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
-def _meetings(own: DataFrame, unsettled: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of texts in different components, with all similar ones among them.
+def _links_between(own: DataFrame, unsettled: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join all components with similar texts.
 
     ``unsettled`` has the texts' (doc_id, component).
     """
@@ -214,17 +217,15 @@ def _meetings(own: DataFrame, unsettled: DataFrame, threshold: float) -> DataFra
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     points = stored(texts.mapInPandas(_meeting_points(counts, threshold), "gram long, component long, doc_id long, size int, reach double"),
                     "meeting-points")
+    crowded = stored(points.groupBy("gram").count().filter(F.col("count") > CROWD).select("gram"), "crowded-shingles")
+    few = points.join(broadcast_if_small(crowded), "gram", "left_anti")
     # One of two texts is the shorter, and only a shingle that reaches its own size can be where it meets a longer one.
-    shorter = points.filter("reach >= size")
-    extent = [F.min("size").alias("size"), F.max("reach").alias("reach")]
-    groups = (shorter.groupBy("gram", "component").agg(*extent).alias("s")
-              .join(points.groupBy("gram", "component").agg(*extent).alias("l"),
-                    F.expr("s.gram = l.gram and s.component <> l.component and l.size <= s.reach and s.size <= l.reach"))
-              .select("s.gram", F.col("s.component").alias("short"), F.col("l.component").alias("long")))
-    return (groups.alias("g")
-            .join(shorter.alias("s"), F.expr("g.gram = s.gram and g.short = s.component"))
-            .join(points.alias("l"), F.expr("g.gram = l.gram and g.long = l.component and s.size <= l.size and l.size <= s.reach and s.size <= l.reach"))
-            .select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct())
+    pairs = (few.filter("reach >= size").alias("s").join(few.alias("l"), F.expr(
+        "s.gram = l.gram and s.component <> l.component and s.size <= l.size and l.size <= s.reach and s.size <= l.reach"))
+        .select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct())
+    members = points.join(broadcast_if_small(crowded), "gram", "left_semi").select("gram", "doc_id", "component", "size")
+    return _verified(own, pairs, threshold).unionByName(
+        crowded_links(own.dropDuplicates(["doc_id"]), members, shingles, aligned_similarity, threshold))
 
 
 def _verified(own: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
