@@ -45,7 +45,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source to its target weight; ``copies`` says how often a document is taken."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
+    # Rows that repeat an id are each taken as often as the id's best one.
+    taken = mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return docs.select(*COLUMNS).join(taken, "doc_id")
 
 

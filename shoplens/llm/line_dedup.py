@@ -77,13 +77,13 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, id_
     Returns (doc_id, text, n_lines, n_dropped), one row per input row; ``text`` is
     what remains. The columns named in ``carry`` come along in the struct
     ``carried``. Blank lines always stay. A null text stays null and counts as one
-    line, as does an empty one. Rows that repeat an id count as one document and
-    lose the same lines. An empty table gives an empty result, and other columns
+    line, as does an empty one. Rows that repeat an id count as one document, each
+    with its own lines. An empty table gives an empty result, and other columns
     are ignored.
     """
     carried = [F.struct(*carry).alias("carried")] if carry else []
-    own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carried)
-    lines = stored(own.select("doc_id", F.posexplode(line_keys(F.col("text"))).alias("line", "key"))
+    own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carried).withColumn("version", F.xxhash64("text"))
+    lines = stored(own.select("doc_id", "version", F.posexplode(line_keys(F.col("text"))).alias("line", "key"))
                    .filter("key is not null")
                    .withColumn("batch", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(batches))), "line-keys")
     runs = LineRuns()
@@ -91,8 +91,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, id_
         runs.add(lines.filter(F.col("batch") == batch).select("doc_id", "key").distinct())
     shared = stored(runs.held(min_docs), "line-shared")
     drops = (lines.join(broadcast_if_small(shared), "key", "left_semi")
-             .groupBy("doc_id").agg(F.collect_set("line").alias("drops")))
-    joined = own.alias("l").join(drops.alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
+             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("drops")))
+    same = F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("l.version") == F.col("r.version"))
+    joined = own.alias("l").join(drops.alias("r"), same, "left")
     return joined.select("l.doc_id", _without_lines("l.text", "r.drops").alias("text"),
                          F.size(F.split(F.coalesce("l.text", F.lit("")), "\n", -1)).cast("long").alias("n_lines"),
                          F.coalesce(F.size("r.drops"), F.lit(0)).cast("long").alias("n_dropped"),

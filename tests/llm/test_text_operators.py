@@ -81,3 +81,8 @@ def test_benchmark_phrases(spark, documents, words):
     assert len(got[6]["matches"]) == 32
     assert find_passages(documents([]), items).count() == 0
     assert not find_passages(documents(["a b"]), items.limit(0)).first()["matches"]
+
+
+def test_rows_that_repeat_an_id_keep_their_own_lines(documents):
+    rows = drop_shared_lines(documents(["shared\nkeep one", "keep two\nshared", *["shared"] * 9], [0, 0, *range(1, 10)])).filter("doc_id = 0").collect()
+    assert sorted(r["text"] for r in rows) == ["keep one", "keep two"]
