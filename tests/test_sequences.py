@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequences import previous_row, prior_max, sessionize
+from shoplens.operators.sequences import previous_row, prior_max, running_before, sessionize
 
 
 def _rows(seed, users=4, n=400):
@@ -49,8 +49,8 @@ def test_previous_row_matches_brute_force(spark):
 def test_prior_max_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.randrange(1000), i, rnd.randrange(10_000)) for i in range(500)]
-    df = spark.createDataFrame(rows, "arrival long, seq long, v long")
-    got = {r["seq"]: r["prior_max"] for r in prior_max(df, ["arrival", "seq"], "v", partitions=7).collect()}
+    df = spark.createDataFrame(rows, "arrival long, seq long, v long").withColumn("arrival", F.timestamp_millis("arrival"))
+    got = {r["seq"]: r["prior_max"] for r in prior_max(df, ["arrival", "seq"], "v", bucket_ms=70).collect()}
     best, expected = None, {}
     for a, s, v in sorted(rows):
         expected[s] = best
@@ -87,3 +87,14 @@ def test_interval_lookup_matches_brute_force(spark):
                                 how="inner").collect()
         assert {x["id"]: x["label"] for x in inner} == {i: v for i, v in expected.items() if v is not None}
         assert len(inner) == len({x["id"] for x in inner})
+
+
+def test_running_sums_and_minima_match_brute_force(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice("ab"), i, rnd.choice([None, *range(50)])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    sums = running_before(df, ["k"], ["seq"], F.floor(F.col("seq") / 9), {"s": "v"}, gather=F.sum)
+    later = running_before(df, ["k"], [F.desc("seq")], F.floor(F.col("seq") / 9), {"m": "v"}, gather=F.min, backwards=True)
+    got = {r["seq"]: (r["s"], r["m"]) for r in sums.join(later.select("seq", "m"), "seq").collect()}
+    known = lambda k, places: [rows[j][2] for j in places if rows[j][0] == k and rows[j][2] is not None]
+    assert got == {i: (sum(known(k, range(i))), min(known(k, range(i + 1, 200)), default=None)) for k, i, _ in rows}
