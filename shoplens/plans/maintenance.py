@@ -86,13 +86,15 @@ def replay_product_analytics(spark: SparkSession, data_dir: str, first_day: str
             table = table.filter(F.col("day") <= F.lit(dt.date.fromisoformat(last_day)))
         return table
 
-    rows, schema = replayed(rows).persist(), rows.schema
+    schema = rows.schema
+    rows = held = replayed(rows).persist()
     before = read_if_exists(spark, out, schema)
     if before is not None:
         emptied = replayed(before.select("day").distinct()).join(rows.select("day").distinct(), "day", "left_anti").collect()
         rows = rows.unionByName(spark.createDataFrame(emptied, "day date"), allowMissingColumns=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(out))
+    held.unpersist()
     return replayed(spark.read.schema(schema).parquet(out)).filter("product_id is not null").select(*schemas.STATS_COLUMNS)
 
 
