@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 MINUTE_MS = 60_000
@@ -33,3 +35,8 @@ def interval_millis(text: str) -> int:
     unit = unit.lower().rstrip("s")
     scale = {"millisecond": 1, "second": 1000, "minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}[unit]
     return int(float(amount) * scale)
+
+
+def day_millis(day: str) -> int:
+    """Start of an ISO day in UTC, as epoch milliseconds."""
+    return (dt.date.fromisoformat(day) - dt.date(1970, 1, 1)).days * DAY_MS

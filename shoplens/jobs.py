@@ -64,13 +64,18 @@ JOBS = {
     "price_change_impact": insights.price_change_impact,
     "promotion_candidates": insights.promotion_candidates,
     "user_retention": insights.user_retention,
+    "purchase_journeys": insights.purchase_journeys,
+    "user_segments": insights.user_segments,
     "late_events": quality.late_events,
     "event_quality_report": quality.event_quality_report,
+    "lateness_grace_cost": quality.lateness_grace_cost,
+    "repair_product_ids": quality.repair_product_ids,
     "upsert_metadata_snapshot": maintenance.upsert_metadata_snapshot,
     "merge_stock_updates": maintenance.merge_stock_updates,
     "replay_product_analytics": maintenance.replay_product_analytics,
     "daily_product_summary": maintenance.daily_product_summary,
     "publish_metadata_snapshot": maintenance.publish_metadata_snapshot,
+    "sync_catalog_metadata": maintenance.sync_catalog_metadata,
     "publish_clean_events": maintenance.publish_clean_events,
     "encode_stats_json": maintenance.encode_stats_json,
     "decode_strict_stats": maintenance.decode_strict_stats,

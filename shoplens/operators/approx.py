@@ -8,7 +8,7 @@ summaries), merged map-side before the shuffle. They suit few, large groups
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from shoplens.functions.time import utc_day, utc_hour_start
 
@@ -33,11 +33,10 @@ def approx_value_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFram
 def heavy_hitter_products(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products with at least ``min_share`` of an hour's events (counts are exact).
 
-    Counting per (hour, product) is combinable; the hour total is a window
-    over those counts, one row per active product in the hour.
+    The hour totals are summed from the counts per (hour, product) and joined back, so no task holds all products of an hour.
     """
     counts = (valid.groupBy(utc_hour_start(F.col("event_time")).alias("hour_start"), "product_id")
               .agg(F.count(F.lit(1)).alias("approx_events")))
-    with_total = counts.withColumn("hour_events", F.sum("approx_events").over(Window.partitionBy("hour_start")))
-    return (with_total.filter(F.col("approx_events") >= F.col("hour_events") * min_share)
+    totals = counts.groupBy("hour_start").agg(F.sum("approx_events").alias("hour_events"))
+    return (counts.join(totals, "hour_start").filter(F.col("approx_events") >= F.col("hour_events") * min_share)
             .select("hour_start", "product_id", "hour_events", "approx_events"))

@@ -1,4 +1,4 @@
-"""Measures for pricing and promotion: effects of price changes, products to promote, returning users."""
+"""Measures for pricing and promotion: price changes, products to promote, returning users, ways to a purchase."""
 
 from __future__ import annotations
 
@@ -73,3 +73,23 @@ def user_retention(clean: DataFrame) -> DataFrame:
     everyone = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
     return (active.withColumn("cohort_users", everyone).withColumn("retention", F.col("active_users") / F.col("cohort_users"))
             .select("cohort_day", "day_number", "cohort_users", "active_users", "retention"))
+
+
+def purchase_journeys(clean: DataFrame) -> DataFrame:
+    """Per purchase of a product by a user: their views and carts of it since their purchase before, and the time since the first.
+
+    Redelivered events count once, and purchases at the same instant are one. Each view or cart
+    looks up the next purchase at or after it, so no purchase is paired with all of a user's events.
+    """
+    once = clean.filter("user_id is not null").select("user_id", "product_id", "event_type", "event_time", "value").distinct()
+    bought = F.col("event_type") == "purchase"
+    events = once.select("*", F.unix_millis("event_time").alias("ms"), (~bought).alias("look"), F.when(bought, F.col("event_time")).alias("bought_at"))
+    # Latest first, and purchases before the looks of the same instant, which belong to them.
+    following = running_before(events, ["user_id", "product_id"], [F.desc("ms"), "look"], F.floor(F.col("ms") / HOUR_MS),
+                               {"next_bought": "bought_at"}, gather=F.min, backwards=True)
+    journeys = (following.withColumn("purchased_at", F.coalesce("bought_at", "next_bought")).filter("purchased_at is not null")
+                .groupBy("user_id", "product_id", "purchased_at")
+                .agg(F.sum(F.when(~F.col("look"), F.col("value"))).alias("revenue"),
+                     F.count_if(F.col("event_type") == "view").alias("views"), F.count_if(F.col("event_type") == "cart").alias("carts"),
+                     F.min(F.when(F.col("look"), F.col("event_time"))).alias("first_touch")))
+    return journeys.withColumn("time_to_purchase_ms", F.unix_millis("purchased_at") - F.unix_millis("first_touch"))

@@ -125,3 +125,22 @@ def metadata_as_json(snapshot: DataFrame) -> DataFrame:
     body = F.struct(*[F.col(col).alias(wire) for wire, col in schemas.METADATA_WIRE.items()])
     return snapshot.select(F.col("product_id").alias("key"),
                            F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+
+
+def catalog_changes(products: DataFrame, prices: DataFrame, metadata: DataFrame) -> DataFrame:
+    """What to change in current metadata so that it equals the catalog: insert, update or delete per product.
+
+    ``prices`` has one row per product. Where the catalog has no price, the metadata keeps its own.
+    Products whose catalog rows differ in name or category are reported as a conflict.
+    """
+    described = F.struct("name", "category")
+    catalog = products.groupBy("product_id").agg(F.min(described).alias("_one"), F.max(described).alias("_other"))
+    target = catalog.join(prices.select("product_id", F.col("price").cast("double").alias("_price")), "product_id", "left")
+    current = metadata.select("product_id", F.struct("name", "category", "base_price").alias("_now"))
+    both = target.join(current, "product_id", "full").withColumn(
+        "_target", F.when(F.col("_one").isNotNull(), F.struct("_one.name", "_one.category", F.coalesce("_price", "_now.base_price").alias("base_price"))))
+    change = (F.when(~F.col("_one").eqNullSafe(F.col("_other")), "conflict").when(F.col("_now").isNull(), "insert")
+              .when(F.col("_target").isNull(), "delete").when(~F.col("_target").eqNullSafe(F.col("_now")), "update"))
+    shown = lambda c: F.when(F.col("change") != "conflict", F.col(f"_target.{c}")).alias(c)
+    return (both.withColumn("change", change).filter("change is not null")
+            .select("product_id", "change", *[shown(c) for c in ("name", "category", "base_price")]))

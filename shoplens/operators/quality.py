@@ -1,17 +1,19 @@
-"""Data-quality measures of the raw event log: lateness and hourly counts."""
+"""Data-quality measures of the event log: lateness, hourly counts and events under a wrong product id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens import schemas
-from shoplens.functions.time import utc_hour_start
+from shoplens.functions.time import MINUTE_MS, utc_hour_start
 from shoplens.operators import events as ev_ops
 from shoplens.operators.sequences import prior_max
+from shoplens.operators.windows import with_window_starts
 from shoplens.session import checkpoint_root
 
 ARRIVAL = ["record_time", "log_partition", "log_offset"]
 GRACE_MS = 1435 * 60 * 1000
+GRACES = (1, 5, 15, 60, 360, 1435)
 
 
 def flag_late(valid: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
@@ -65,3 +67,51 @@ def event_quality_report(raw: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
            .withColumn("too_late", F.coalesce(F.col("too_late"), F.lit(0)).cast("bigint")))
     return out.select("hour_start", "rows", "records", "clean", "rejected", *schemas.REJECT_REASONS,
                       "too_late", "key_mismatch")
+
+
+def lateness_grace_cost(valid: DataFrame, graces: tuple[int, ...] = GRACES) -> DataFrame:
+    """Per lateness grace in minutes: what the streaming statistics would drop under it.
+
+    A stream drops an event from a window that ended by the grace before the latest event
+    time seen. How far each window had ended behind that time decides for every grace at
+    once, so the events are windowed once and each window keeps one row of counts.
+    """
+    seen = prior_max(valid.select(*ARRIVAL, "product_id", "event_time", F.unix_millis("event_time").alias("_ms")), ARRIVAL, "_ms")
+    pairs = with_window_starts(seen).withColumn("_behind", F.col("prior_max") - F.col("window_start") - F.col("_size"))
+    # An event's windows end at different times; it is lost once the last of them is dropped.
+    last = F.col("window_start") == F.floor(F.col("_ms") / MINUTE_MS) * MINUTE_MS
+    beyond = lambda behind, grace: F.coalesce(behind >= grace * MINUTE_MS, F.lit(False))
+    windows = pairs.groupBy("product_id", "window_start").agg(
+        F.max("_behind").alias("_most"), F.min(F.coalesce("_behind", F.lit(-1))).alias("_least"),
+        *[F.count_if(beyond(F.col("_behind"), g)).alias(f"_pairs_{g}") for g in graces],
+        *[F.count_if(last & beyond(F.col("_behind"), g)).alias(f"_events_{g}") for g in graces])
+    costs = windows.agg(F.array(*[
+        F.struct(F.lit(g).alias("grace_minutes"),
+                 F.coalesce(F.sum(f"_pairs_{g}"), F.lit(0)).alias("dropped_pairs"),
+                 F.coalesce(F.sum(f"_events_{g}"), F.lit(0)).alias("lost_events"),
+                 F.count_if(beyond(F.col("_most"), g)).alias("affected_windows"),
+                 F.count_if(beyond(F.col("_least"), g)).alias("missing_windows")) for g in graces]).alias("costs"))
+    return costs.select(F.inline("costs"))
+
+
+def right_product_ids(clean: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The product that events without metadata belong to, by the record key most of them were sent under.
+
+    ``clean`` has product_id and record_key. A product id without metadata gets the key (trimmed)
+    of more than half of its events as ``right_id``, if that key has metadata; others give no row.
+    """
+    known = metadata.select("product_id")
+    keys = clean.groupBy("product_id", F.trim("record_key", F.lit(ev_ops.WHITESPACE)).alias("right_id")).agg(F.count(F.lit(1)).alias("_n"))
+    leading = keys.join(known, "product_id", "left_anti").groupBy("product_id").agg(
+        F.sum("_n").alias("lost_events"), F.max(F.struct("_n", "right_id")).alias("_lead"))
+    return (leading.select("product_id", "_lead.right_id", "lost_events", F.col("_lead._n").alias("supporting_events"))
+            .filter(F.col("supporting_events") * 2 > F.col("lost_events"))
+            .join(known.withColumnRenamed("product_id", "right_id"), "right_id", "left_semi")
+            .select("product_id", "right_id", "lost_events", "supporting_events"))
+
+
+def with_right_ids(clean: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The events with ``product_id`` replaced where ``repairs`` names the right one."""
+    right = repairs.select("product_id", "right_id")
+    return (clean.join(right, "product_id", "left")
+            .withColumn("product_id", F.coalesce("right_id", "product_id")).select(*clean.columns))

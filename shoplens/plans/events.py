@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens import schemas
+from shoplens.functions.time import DAY_MS, day_millis, interval_millis
 from shoplens.operators import events as ev_ops
 from shoplens.operators import metadata as meta_ops
 from shoplens.operators import windows as win_ops
@@ -81,9 +82,18 @@ def window_stats_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return win_ops.window_stats(valid_events(spark, data_dir))
 
 
-def product_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hopping-window statistics per product joined to current metadata, not yet written."""
-    return win_ops.product_analytics(valid_events(spark, data_dir), current_metadata(spark, data_dir))
+def product_statistics(spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Hopping-window statistics per product joined to current metadata, not yet written.
+
+    With a first or last UTC day, only events of windows that start in those days are
+    aggregated. Windows just outside them are then incomplete, so drop them by their start.
+    """
+    events, ms = valid_events(spark, data_dir), F.unix_millis("event_time")
+    if first_day:
+        events = events.filter(ms >= day_millis(first_day))
+    if last_day:
+        events = events.filter(ms < day_millis(last_day) + DAY_MS + interval_millis(win_ops.HOP_SIZE))
+    return win_ops.product_analytics(events, current_metadata(spark, data_dir))
 
 
 def product_analytics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplens.operators import alerts as alert_ops
 from shoplens.operators import approx as approx_ops
 from shoplens.operators import insights as ins_ops
-from shoplens.operators import marketing
+from shoplens.operators import marketing, segments
 from shoplens.operators import windows as win_ops
 from shoplens.plans.events import clean_events, current_metadata, metadata_price_changes, product_statistics, valid_events
 from shoplens.session import checkpoint_root
@@ -150,3 +150,14 @@ def promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each first-day cohort come back on each later day."""
     return marketing.user_retention(clean_events(spark, data_dir))
+
+
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What led to each purchase: earlier views and carts of the product, and the time since the first."""
+    return marketing.purchase_journeys(checkpointed_clean_events(spark, data_dir))
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users in five segments of similar recency, activity and spending."""
+    engagement = user_engagement(spark, data_dir).select("user_id", "last_seen", "sessions", "revenue").checkpoint(eager=True)
+    return segments.user_segments(segments.user_points(engagement).checkpoint(eager=True))

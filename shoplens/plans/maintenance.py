@@ -15,12 +15,15 @@ from shoplens.functions.time import utc_day
 from shoplens.operators import codec
 from shoplens.operators import insights as ins_ops
 from shoplens.operators import maintenance as m_ops
+from shoplens.operators.catalog import assert_unique_prices, checked_unique_prices
+from shoplens.operators.metadata import catalog_changes, metadata_as_json, metadata_latest
 from shoplens.plans.events import clean_events, current_metadata, product_statistics as flagship
-from shoplens.session import job_folder
+from shoplens.session import job_folder, written
 from shoplens.sources.keyed_log import append_keyed_log, read_keyed_log
 from shoplens.sources.tables import read_if_exists, read_metadata_log, read_table
 from shoplens.sources.versioned import VersionedTable
 
+CHANGELOG = "key string, value string, log_offset bigint, record_time timestamp"
 STOCK_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("warehouse_id", T.StringType()),
     T.StructField("quantity", T.IntegerType()), T.StructField("stock_seq", T.LongType()),
@@ -77,7 +80,7 @@ def replay_product_analytics(spark: SparkSession, data_dir: str, first_day: str
     without a product, which readers skip.
     """
     out = path or job_folder(spark, "product_analytics_by_day")
-    rows = flagship(spark, data_dir).withColumn("day", utc_day(F.timestamp_millis(F.col("window_start"))))
+    rows = flagship(spark, data_dir, first_day, last_day).withColumn("day", utc_day(F.timestamp_millis(F.col("window_start"))))
 
     def replayed(table: DataFrame) -> DataFrame:
         if first_day:
@@ -113,10 +116,32 @@ def _publish(records: DataFrame, out: str) -> DataFrame:
 
 def publish_metadata_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write current metadata to a keyed JSON log folder, readable again as a changelog."""
-    from shoplens.operators.metadata import metadata_as_json
     return _publish(metadata_as_json(current_metadata(spark, data_dir)), path or job_folder(spark, "metadata_log"))
 
 
+def sync_catalog_metadata(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Report how current metadata differs from the catalog and its prices, and append the records that mend it.
+
+    ``path`` is a keyed log that continues the metadata changelog. What earlier runs appended
+    there counts as current, so a second run reports only conflicts, which need a decision.
+    """
+    out = path or job_folder(spark, "catalog_changelog")
+    prices = read_table(spark, data_dir, "product_prices")
+    assert_unique_prices(prices)
+    changelog = read_metadata_log(spark, data_dir)
+    appended = read_if_exists(spark, out, CHANGELOG)
+    so_far = changelog if appended is None else changelog.unionByName(codec.keyed_log_as_metadata_log(appended))
+    found = catalog_changes(read_table(spark, data_dir, "catalog_products"), checked_unique_prices(prices), metadata_latest(so_far))
+    changes = written(found, job_folder(spark, "catalog_changes"))
+    deleted = F.col("change") == "delete"
+    pending = changes.filter("change != 'conflict'")
+    records = metadata_as_json(pending.filter(~deleted)).unionByName(
+        pending.filter(deleted).select(F.col("product_id").alias("key"), F.lit(None).cast("string").alias("value")))
+    if not pending.isEmpty():
+        append_keyed_log(records, out, after=changelog.agg(F.max("log_offset")).first()[0])
+    return changes
+
+
 def publish_clean_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Republish clean events as a keyed JSON log in the wire format."""
     return _publish(codec.encode_event_json(clean_events(spark, data_dir)), path or job_folder(spark, "event_log"))

@@ -16,10 +16,11 @@ KEYED_LOG = T.StructType([
 ])
 
 
-def append_keyed_log(records: DataFrame, path: str) -> None:
-    """Append ``(key, value)`` records, continuing from the log's highest offset."""
+def append_keyed_log(records: DataFrame, path: str, after: int | None = None) -> None:
+    """Append ``(key, value)`` records, continuing from the log's highest offset, or from ``after`` in an empty log."""
     written = read_if_exists(records.sparkSession, path, "log_offset bigint")
     highest = written.agg(F.max("log_offset")).first()[0] if written is not None else None
+    highest = after if highest is None else highest
     first = 0 if highest is None else highest + 1
     (records.select("key", "value", (F.monotonically_increasing_id() + first).alias("log_offset"),
                     F.current_timestamp().alias("record_time"))

@@ -6,12 +6,15 @@ The changelog and stock rows here are made up for the test.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators.maintenance import merge_metadata_increment, metadata_table
 from shoplens.plans import maintenance
+from shoplens.plans.events import product_statistics
 from shoplens.sources.keyed_log import append_keyed_log
 from tests.helpers import meta_json, metadata_log
+from tests.support import assert_same_rows
 
 
 def test_malformed_increment_leaves_snapshot_unchanged(spark, tmp_path):
@@ -54,13 +57,23 @@ def test_replay_empties_days_without_events(spark, monkeypatch, tmp_path):
              "total_value double, conversion_rate double, window_start bigint, window_end bigint"
     rows = spark.createDataFrame([("P", "p", "c", 1.0, 2, 1, 3.0, 0.5, start, start + 300000)], schema).select(*schemas.STATS_COLUMNS)
     out = str(tmp_path / "by_day")
-    monkeypatch.setattr(maintenance, "flagship", lambda spark, data_dir: rows)
+    monkeypatch.setattr(maintenance, "flagship", lambda spark, data_dir, *days: rows)
     assert maintenance.replay_product_analytics(spark, "", path=out).count() == 1
-    monkeypatch.setattr(maintenance, "flagship", lambda spark, data_dir: rows.limit(0))
+    monkeypatch.setattr(maintenance, "flagship", lambda spark, data_dir, *days: rows.limit(0))
     assert maintenance.replay_product_analytics(spark, "", str(day), str(day), path=out).count() == 0
     assert maintenance.replay_product_analytics(spark, "", path=str(tmp_path / "new")).count() == 0
 
 
+def test_replayed_day_equals_that_day_of_a_full_run(spark, small_dir, tmp_path):
+    day = dt.date(2026, 3, 4)
+    start = int(dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    full = product_statistics(spark, small_dir).filter((F.col("window_start") >= start) & (F.col("window_start") < start + 86_400_000))
+    replayed = maintenance.replay_product_analytics(spark, small_dir, str(day), str(day), str(tmp_path / "by_day"))
+    rows = full.collect()
+    assert rows
+    assert_same_rows(replayed, full.columns, rows)
+
+
 def test_second_publish_continues_the_offsets(spark, tmp_path):
     out = str(tmp_path / "log")
     records = spark.createDataFrame([("A", "1"), ("B", "2")], "key string, value string")
