@@ -60,8 +60,8 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
 
     Returns (doc_id, n_words, matches, near), one row per input row. ``matches``
     lists exact phrases as (start, length, items), in words; a shorter item counts
-    as one phrase. With ``slack`` above 0, ``near`` lists stretches that hold all
-    words of a phrase, in any order, within ``slack`` words of its place.
+    as one phrase. With ``slack`` above 0, ``near`` lists the places of phrases whose
+    words all stand within ``slack`` words of where the phrase has them, exact ones included.
 
     A null text has no words. Items without words match nothing; items with equal
     words are found together. Rows that repeat a document id are matched as one
@@ -75,13 +75,13 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
     rare = stored(rare_terms(found, index.groupBy("term").count(), width), "benchmark-rare-terms")
 
     def diagonals(rank: int) -> DataFrame:
+        at = F.col("pos") - F.col("offset")
+        # Each term may stand up to ``slack`` words off, so its posting speaks for all places that near.
+        near = F.explode(F.sequence(at - slack, at + slack)) if slack else at
         return (index.join(broadcast_if_small(rare.filter(F.col("rank") == rank)), "term")
-                .select("passage", "doc_id", (F.col("pos") - F.col("offset")).alias("at")).distinct())
+                .select("passage", "doc_id", near.alias("at")).distinct())
 
-    second = diagonals(2)
-    if slack:
-        second = second.withColumn("at", F.explode(F.sequence(F.col("at") - slack, F.col("at") + slack))).distinct()
-    both = diagonals(1).join(second, ["passage", "doc_id", "at"], "left_semi")
+    both = diagonals(1).join(diagonals(2), ["passage", "doc_id", "at"], "left_semi")
     places = (both.join(broadcast_if_small(found), "passage")
               .groupBy("doc_id").agg(F.collect_list(F.struct("at", "words", "items")).alias("places")))
 
@@ -96,8 +96,8 @@ def _phrases(width: int, slack: int) -> Column:
     """Windows of the candidate places that lie in ``words``, exactly or within ``slack`` words."""
     there = "slice(row.words, greatest(p.at + s + 1, 1), least({w}, size(p.words))) = slice(p.words, s + 1, {w})"
     if slack:
-        there = ("size(array_except(slice(p.words, s + 1, {w}), slice(row.words, greatest(p.at + s + 1 - {k}, 1),"
-                 " least({w}, size(p.words)) + 2 * {k}))) = 0")
+        there = ("forall(sequence(s, s + least({w}, size(p.words)) - 1), o -> array_contains(slice(row.words, greatest(p.at + o + 1 - {k}, 1),"
+                 " greatest(least(p.at + o + 1 + {k}, 2 * {k} + 1), 0)), p.words[o]))")
     # The words enter as a lambda's argument, so they are split once per row and not once per comparison.
     return F.expr(("transform(array(struct(words, places)), row -> coalesce(flatten(transform(row.places, p -> transform("
                    "filter(sequence(0, greatest(size(p.words) - {w}, 0)), s -> p.at + s >= -{k} and " + there + "),"
@@ -106,11 +106,14 @@ def _phrases(width: int, slack: int) -> Column:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words inside benchmark phrases and the items they come from."""
-    found = find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    """Per document, the words inside benchmark phrases and the items they come from.
+
+    ``n_near`` counts the items found when words may also stand one place off, as after a swap.
+    """
+    found = find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), slack=1)
     hit = F.expr("size(array_distinct(flatten(transform(matches, m -> sequence(m.start, m.start + m.length - 1)))))")
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["items"]))))
-    counted = found.select("doc_id", "n_words", hit.cast("long").alias("n_hit"), items.alias("items"))
+    items = lambda places: F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda m: m["items"]))))
+    counted = found.select("doc_id", "n_words", hit.cast("long").alias("n_hit"), items("matches").alias("items"), items("near").alias("near"))
     return counted.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                           F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                          (F.col("n_hit") > 0).alias("contaminated"))
+                          (F.col("n_hit") > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
