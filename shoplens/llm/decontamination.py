@@ -87,21 +87,22 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
 
     joined = (own.alias("l").join(places.alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
               .select("l.doc_id", match_words(F.col("l.text")).alias("words"), "r.places"))
-    return joined.select("doc_id", F.size("words").cast("long").alias("n_words"),
-                         _phrases(width, 0).alias("matches"),
-                         (_phrases(width, slack) if slack else F.expr("cast(array() as array<struct<start:int,length:int,items:array<string>>>)")).alias("near"))
+    found = joined.select("doc_id", F.size("words").cast("long").alias("n_words"), _phrases(width, slack).alias("found"))
+    plain = lambda places: F.transform(places, lambda m: F.struct(m["start"].alias("start"), m["length"].alias("length"), m["items"].alias("items")))
+    return found.select("doc_id", "n_words", plain(F.filter("found", lambda m: m["exact"])).alias("matches"),
+                        plain(F.col("found") if slack else F.filter("found", lambda m: F.lit(False))).alias("near"))
 
 
 def _phrases(width: int, slack: int) -> Column:
-    """Windows of the candidate places that lie in ``words``, exactly or within ``slack`` words."""
-    there = "slice(row.words, greatest(p.at + s + 1, 1), least({w}, size(p.words))) = slice(p.words, s + 1, {w})"
-    if slack:
-        there = ("forall(sequence(s, s + least({w}, size(p.words)) - 1), o -> array_contains(slice(row.words, greatest(p.at + o + 1 - {k}, 1),"
-                 " greatest(least(p.at + o + 1 + {k}, 2 * {k} + 1), 0)), p.words[o]))")
+    """Windows of the candidate places that lie in ``words`` within ``slack`` words, and whether they do exactly."""
+    exact = "(p.at + s >= 0 and slice(row.words, greatest(p.at + s + 1, 1), least({w}, size(p.words))) = slice(p.words, s + 1, {w}))"
+    there = exact if not slack else (
+        "forall(sequence(s, s + least({w}, size(p.words)) - 1), o -> array_contains(slice(row.words, greatest(p.at + o + 1 - {k}, 1),"
+        " greatest(least(p.at + o + 1 + {k}, 2 * {k} + 1), 0)), p.words[o]))")
     # The words enter as a lambda's argument, so they are split once per row and not once per comparison.
     return F.expr(("transform(array(struct(words, places)), row -> coalesce(flatten(transform(row.places, p -> transform("
-                   "filter(sequence(0, greatest(size(p.words) - {w}, 0)), s -> p.at + s >= -{k} and " + there + "),"
-                   " s -> struct(greatest(p.at + s, 0) as start, least({w}, size(p.words)) as length, p.items as items)))),"
+                   "filter(sequence(0, greatest(size(p.words) - {w}, 0)), s -> " + there + "), s -> struct(greatest(p.at + s, 0) as start,"
+                   " least({w}, size(p.words)) as length, p.items as items, " + (exact if slack else "true") + " as exact)))),"
                    " array()))[0]").format(w=width, k=slack))
 
 
