@@ -75,13 +75,11 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
     rare = stored(rare_terms(found, index.groupBy("term").count(), width), "benchmark-rare-terms")
 
     def diagonals(rank: int) -> DataFrame:
-        at = F.col("pos") - F.col("offset")
-        # Each term may stand up to ``slack`` words off, so its posting speaks for all places that near.
-        near = F.explode(F.sequence(at - slack, at + slack)) if slack else at
         return (index.join(broadcast_if_small(rare.filter(F.col("rank") == rank)), "term")
-                .select("passage", "doc_id", near.alias("at")).distinct())
+                .select("passage", "doc_id", (F.col("pos") - F.col("offset")).alias("at")).distinct())
 
-    both = diagonals(1).join(diagonals(2), ["passage", "doc_id", "at"], "left_semi")
+    both = (_places_between(diagonals(1), diagonals(2), slack) if slack
+            else diagonals(1).join(diagonals(2), ["passage", "doc_id", "at"], "left_semi"))
     places = (both.join(broadcast_if_small(found), "passage")
               .groupBy("doc_id").agg(F.collect_list(F.struct("at", "words", "items")).alias("places")))
 
@@ -93,6 +91,20 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
                         plain(F.col("found") if slack else F.filter("found", lambda m: F.lit(False))).alias("near"))
 
 
+def _places_between(first: DataFrame, second: DataFrame, slack: int) -> DataFrame:
+    """Places within ``slack`` words of a diagonal of either side.
+
+    Diagonals meet by stretches of a text; those near the edge of a stretch go to its neighbour as well.
+    """
+    stretch = lambda at: F.floor(at / (32 * slack))
+    a = first.withColumn("stretch", stretch(F.col("at")))
+    b = second.select("passage", "doc_id", F.col("at").alias("other"), F.explode(F.array_distinct(F.array(
+        stretch(F.col("at") - 2 * slack), stretch(F.col("at") + 2 * slack)))).alias("stretch"))
+    near = a.join(b, ["passage", "doc_id", "stretch"]).filter(F.abs(F.col("at") - F.col("other")) <= 2 * slack)
+    between = F.sequence(F.greatest("at", "other") - slack, F.least("at", "other") + slack)
+    return near.select("passage", "doc_id", F.explode(between).alias("at")).distinct()
+
+
 def _phrases(width: int, slack: int) -> Column:
     """Windows of the candidate places that lie in ``words`` within ``slack`` words, and whether they do exactly."""
     exact = "(p.at + s >= 0 and slice(row.words, greatest(p.at + s + 1, 1), least({w}, size(p.words))) = slice(p.words, s + 1, {w}))"
