@@ -80,8 +80,11 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
 
     both = (_places_between(diagonals(1), diagonals(2), slack) if slack
             else diagonals(1).join(diagonals(2), ["passage", "doc_id", "at"], "left_semi"))
-    places = (both.join(broadcast_if_small(found), "passage")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "words", "items")).alias("places")))
+    # A passage's words travel once per document, not with each of its places.
+    together = both.groupBy("passage", "doc_id").agg(F.collect_set("at").alias("ats"))
+    places = (together.join(broadcast_if_small(found), "passage")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("ats", "words", "items")).alias("passages"))
+              .select("doc_id", F.expr("flatten(transform(passages, q -> transform(q.ats, at -> struct(at as at, q.words as words, q.items as items))))").alias("places")))
 
     joined = (own.alias("l").join(places.alias("r"), F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
               .select("l.doc_id", match_words(F.col("l.text")).alias("words"), "r.places"))
@@ -102,7 +105,7 @@ def _places_between(first: DataFrame, second: DataFrame, slack: int) -> DataFram
         stretch(F.col("at") - 2 * slack), stretch(F.col("at") + 2 * slack)))).alias("stretch"))
     near = a.join(b, ["passage", "doc_id", "stretch"]).filter(F.abs(F.col("at") - F.col("other")) <= 2 * slack)
     between = F.sequence(F.greatest("at", "other") - slack, F.least("at", "other") + slack)
-    return near.select("passage", "doc_id", F.explode(between).alias("at")).distinct()
+    return near.select("passage", "doc_id", F.explode(between).alias("at"))
 
 
 def _phrases(width: int, slack: int) -> Column:
