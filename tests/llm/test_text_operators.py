@@ -51,6 +51,15 @@ def test_language_model_counts_and_order(documents, words):
     assert all(r["train_tokens"] == 0 for r in score_texts(documents(["a b", None]), F.lit(False)).collect())
 
 
+def test_long_patterned_words_are_told_apart(documents):
+    # Words made up for the test: the Thue-Morse word and its complement, which hashes that are polynomials modulo 2**64 confuse.
+    odd_bits = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = ["".join("ab"[b] for b in odd_bits), "".join("ba"[b] for b in odd_bits)]
+    rows = {r["doc_id"]: r for r in score_texts(documents(texts), F.col("doc_id") == 0).collect()}
+    assert (rows[0]["n_known"], rows[1]["n_known"]) == (2, 1)
+    assert rows[1]["base_score"] == pytest.approx(math.log10(1 / 5) + math.log10(2 / 5))
+
+
 def test_passages_like_brute_force(documents, words):
     length = 100
     passage, copy = words(40, 1), words(100, 2)
