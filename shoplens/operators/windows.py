@@ -3,11 +3,11 @@
 Windows are epoch-aligned and half-open. The default hopping window is five
 minutes long and starts every minute, so each event lies in five windows.
 
-The distinct-user count is computed in two combinable steps instead of a
-``count(DISTINCT)``: first events and value per (product, window, user), then
-per (product, window). Both steps aggregate partially before their shuffle, so
-a product, user or window holding a large share of the events is reduced
-map-side rather than landing whole on one task.
+Events are dealt out to tasks by product and hour before they are copied into their
+windows, so each is shuffled once (near the full hour twice) rather than once per window and
+aggregation. Only one hour of a product lands on one task, however popular the product.
+The distinct-user count takes two steps there instead of a ``count(DISTINCT)``: events
+and value per (product, window, user), then per (product, window).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens import schemas
-from shoplens.functions.time import interval_millis
+from shoplens.functions.time import HOUR_MS, interval_millis
 
 HOP_SIZE = "5 minutes"
 HOP_SLIDE = "1 minute"
@@ -53,24 +53,39 @@ def with_window_starts(events: DataFrame, size: str = HOP_SIZE, slide: str | Non
     return exploded.withColumn("_size", F.lit(size_ms).cast("bigint"))
 
 
+def dealt_window_starts(events: DataFrame, group: str, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
+                        time_col: str = "event_time") -> DataFrame:
+    """``with_window_starts`` with all rows of a group's window in one task.
+
+    Aggregations by ``group``, ``_stretch`` and ``window_start`` then need no further shuffle. A
+    stretch is an hour of window starts, or one window if that is longer.
+    """
+    size_ms = interval_millis(size)
+    slide_ms = interval_millis(slide) if slide else size_ms
+    stretch_ms, ms = max(HOUR_MS, size_ms), F.unix_millis(F.col(time_col))
+    start_after = lambda t: (F.floor(t / F.lit(slide_ms)) + 1) * F.lit(slide_ms)
+    stretch = lambda start: F.floor(start / F.lit(stretch_ms)).cast("bigint")
+    ends = F.array(stretch(start_after(ms - size_ms)), stretch(start_after(ms) - slide_ms))
+    # With a given number of partitions Spark does not merge small ones, which grow once the events are copied.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = events.select("*", F.explode(F.array_distinct(ends)).alias("_stretch")).repartition(tasks, group, "_stretch")
+    return with_window_starts(dealt, size, slide, time_col).filter(stretch(F.col("window_start")) == F.col("_stretch"))
+
+
 def conversion_rate(users: Column, views: Column) -> Column:
     """Unique users divided by views; 0.0 without views."""
     return F.coalesce(F.try_divide(users.cast("double"), views.cast("double")), F.lit(0.0))
 
 
-def window_user_counts(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
-                       time_col: str = "event_time", group: str = "product_id") -> DataFrame:
-    """Events and value per group, user and window (null users kept as their own row)."""
-    return (with_window_starts(events.select(group, "user_id", "value", time_col), size, slide, time_col)
-            .groupBy(group, "window_start", "_size", "user_id")
+def user_counts(pairs: DataFrame, group: str = "product_id") -> DataFrame:
+    """Events and value per group, user and window, from dealt (event, window) pairs; null users keep their own row."""
+    return (pairs.groupBy(group, "_stretch", "window_start", "_size", "user_id")
             .agg(F.count(F.lit(1)).alias("event_count"), F.sum("value").alias("value_sum")))
 
 
-def window_stats(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
-                 time_col: str = "event_time", group: str = "product_id") -> DataFrame:
-    """View count, exact unique users, total value and conversion rate per group and window."""
-    per_user = window_user_counts(events, size, slide, time_col, group)
-    stats = (per_user.groupBy(group, "window_start", "_size")
+def pair_stats(pairs: DataFrame, group: str = "product_id") -> DataFrame:
+    """The measures of ``window_stats`` from dealt (event, window) pairs."""
+    stats = (user_counts(pairs, group).groupBy(group, "_stretch", "window_start", "_size")
              .agg(F.sum("event_count").alias("view_count"),
                   F.count("user_id").alias("unique_users"),
                   F.sum("value_sum").alias("total_value")))
@@ -79,6 +94,27 @@ def window_stats(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HO
                         *_bounds())
 
 
+def approximate_pair_stats(pairs: DataFrame, group: str = "product_id", lg_config_k: int = 14) -> DataFrame:
+    """``pair_stats`` with the users estimated by a sketch per window."""
+    stats = pairs.groupBy(group, "_stretch", "window_start", "_size").agg(
+        F.count(F.lit(1)).alias("view_count"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("unique_users"),
+        F.sum("value").alias("total_value"))
+    return stats.select(group, "view_count", "unique_users", "total_value",
+                        conversion_rate(F.col("unique_users"), F.col("view_count")).alias("conversion_rate"), *_bounds())
+
+
+def window_user_counts(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
+                       time_col: str = "event_time", group: str = "product_id") -> DataFrame:
+    """Events and value per group, user and window (null users kept as their own row)."""
+    return user_counts(dealt_window_starts(events.select(group, "user_id", "value", time_col), group, size, slide, time_col), group)
+
+
+def window_stats(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
+                 time_col: str = "event_time", group: str = "product_id") -> DataFrame:
+    """View count, exact unique users, total value and conversion rate per group and window."""
+    return pair_stats(dealt_window_starts(events.select(group, "user_id", "value", time_col), group, size, slide, time_col), group)
+
+
 def with_metadata(stats: DataFrame, metadata: DataFrame) -> DataFrame:
     """Inner join to current metadata on the exact product id, in the output column order.
 
@@ -99,7 +135,8 @@ def product_analytics(events: DataFrame, metadata: DataFrame, size: str = HOP_SI
 def window_last_event(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE) -> DataFrame:
     """Event time of the latest-arriving event per product and window, and that plus five minutes."""
     arrival = F.struct("record_time", "log_partition", "log_offset")
-    last = (with_window_starts(events, size, slide).groupBy("product_id", "window_start", "_size")
+    last = (dealt_window_starts(events.select("product_id", "event_time", "record_time", "log_partition", "log_offset"), "product_id", size, slide)
+            .groupBy("product_id", "_stretch", "window_start", "_size")
             .agg(F.max_by(F.unix_millis("event_time"), arrival).alias("last_event_ms")))
     return last.select("product_id", *_bounds(), "last_event_ms",
                        (F.col("last_event_ms") + F.lit(300_000)).alias("last_event_end_ms"))
@@ -109,10 +146,10 @@ def legacy_unique_users_bounds(user_counts: DataFrame) -> DataFrame:
     """Bounds of a running-count sum of users: low = sum(n), high = sum(n(n+1)/2)."""
     n = F.col("event_count")
     return (user_counts.filter(F.col("user_id").isNotNull())
-            .groupBy("product_id", "window_start")
+            .groupBy("product_id", "_stretch", "window_start")
             .agg(F.count(F.lit(1)).alias("exact_unique_users"),
                  F.sum(n).cast("bigint").alias("low"),
-                 F.sum(n * (n + 1) / 2).cast("bigint").alias("high")))
+                 F.sum(n * (n + 1) / 2).cast("bigint").alias("high")).drop("_stretch"))
 
 
 def approx_unique_users(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,

@@ -1,5 +1,7 @@
 """Hopping-window statistics on a hand-made event log (made up for the test)."""
 
+from pyspark.sql import functions as F
+
 from shoplens.operators import events as ev_ops
 from shoplens.operators import metadata as meta_ops
 from shoplens.operators import windows as win_ops
@@ -48,3 +50,14 @@ def test_view_count_law(spark, small_dir):
     from shoplens.plans.events import valid_events, window_stats_all_products
     total = window_stats_all_products(spark, small_dir).agg({"view_count": "sum"}).collect()[0][0]
     assert total == 5 * valid_events(spark, small_dir).count()
+
+
+def test_events_are_shuffled_once_for_all_their_windows(spark, capsys):
+    rows = spark.createDataFrame([("A", u, 60_000 * m + 1, 1.0) for m in range(50, 70) for u in ("u", f"u{m}", None)],
+                                 "product_id string, user_id string, ms long, value double")
+    stats = win_ops.window_stats(rows.select("*", F.timestamp_millis("ms").alias("event_time")))
+    stats.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    got = {r["window_start"] // 60_000: (r["view_count"], r["unique_users"], r["total_value"]) for r in stats.collect()}
+    inside = {s: min(69, s + 4) - max(50, s) + 1 for s in range(46, 70)}
+    assert got == {s: (3 * n, n + 1, 3.0 * n) for s, n in inside.items()}
