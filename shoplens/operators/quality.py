@@ -8,7 +8,7 @@ from shoplens import schemas
 from shoplens.functions.time import MINUTE_MS, utc_hour_start
 from shoplens.operators import events as ev_ops
 from shoplens.operators.sequences import prior_max
-from shoplens.operators.windows import with_window_starts
+from shoplens.operators.windows import dealt_window_starts
 from shoplens.session import checkpoint_root
 
 ARRIVAL = ["record_time", "log_partition", "log_offset"]
@@ -77,11 +77,11 @@ def lateness_grace_cost(valid: DataFrame, graces: tuple[int, ...] = GRACES) -> D
     once, so the events are windowed once and each window keeps one row of counts.
     """
     seen = prior_max(valid.select(*ARRIVAL, "product_id", "event_time", F.unix_millis("event_time").alias("_ms")), ARRIVAL, "_ms")
-    pairs = with_window_starts(seen).withColumn("_behind", F.col("prior_max") - F.col("window_start") - F.col("_size"))
+    pairs = dealt_window_starts(seen.select("product_id", "event_time", "_ms", "prior_max"), "product_id").withColumn("_behind", F.col("prior_max") - F.col("window_start") - F.col("_size"))
     # An event's windows end at different times; it is lost once the last of them is dropped.
     last = F.col("window_start") == F.floor(F.col("_ms") / MINUTE_MS) * MINUTE_MS
     beyond = lambda behind, grace: F.coalesce(behind >= grace * MINUTE_MS, F.lit(False))
-    windows = pairs.groupBy("product_id", "window_start").agg(
+    windows = pairs.groupBy("product_id", "_stretch", "window_start").agg(
         F.max("_behind").alias("_most"), F.min(F.coalesce("_behind", F.lit(-1))).alias("_least"),
         *[F.count_if(beyond(F.col("_behind"), g)).alias(f"_pairs_{g}") for g in graces],
         *[F.count_if(last & beyond(F.col("_behind"), g)).alias(f"_events_{g}") for g in graces])
