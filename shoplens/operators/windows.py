@@ -58,7 +58,8 @@ def dealt_window_starts(events: DataFrame, group: str, size: str = HOP_SIZE, sli
     """``with_window_starts`` with all rows of a group's window in one task.
 
     Aggregations by ``group``, ``_stretch`` and ``window_start`` then need no further shuffle. A
-    stretch is an hour of window starts, or one window if that is longer.
+    stretch is an hour of window starts, or one window if that is longer. There are as many
+    times more tasks as an event has windows, so that a task holds no more rows for being given the copies.
     """
     size_ms = interval_millis(size)
     slide_ms = interval_millis(slide) if slide else size_ms
@@ -67,7 +68,7 @@ def dealt_window_starts(events: DataFrame, group: str, size: str = HOP_SIZE, sli
     stretch = lambda start: F.floor(start / F.lit(stretch_ms)).cast("bigint")
     ends = F.array(stretch(start_after(ms - size_ms)), stretch(start_after(ms) - slide_ms))
     # With a given number of partitions Spark does not merge small ones, which grow once the events are copied.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) * -(-size_ms // slide_ms)
     dealt = events.select("*", F.explode(F.array_distinct(ends)).alias("_stretch")).repartition(tasks, group, "_stretch")
     return with_window_starts(dealt, size, slide, time_col).filter(stretch(F.col("window_start")) == F.col("_stretch"))
 

@@ -61,3 +61,10 @@ def test_events_are_shuffled_once_for_all_their_windows(spark, capsys):
     got = {r["window_start"] // 60_000: (r["view_count"], r["unique_users"], r["total_value"]) for r in stats.collect()}
     inside = {s: min(69, s + 4) - max(50, s) + 1 for s in range(46, 70)}
     assert got == {s: (3 * n, n + 1, 3.0 * n) for s, n in inside.items()}
+
+
+def test_tasks_grow_with_the_windows_of_an_event(spark):
+    rows = spark.range(1).selectExpr("'A' product_id", "'u' user_id", "timestamp_millis(id) event_time", "1.0D value")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert win_ops.dealt_window_starts(rows, "product_id").rdd.getNumPartitions() == 5 * tasks
+    assert win_ops.dealt_window_starts(rows, "product_id", slide=None).rdd.getNumPartitions() == tasks
