@@ -81,7 +81,7 @@ def lateness_grace_cost(valid: DataFrame, graces: tuple[int, ...] = GRACES) -> D
     # An event's windows end at different times; it is lost once the last of them is dropped.
     last = F.col("window_start") == F.floor(F.col("_ms") / MINUTE_MS) * MINUTE_MS
     beyond = lambda behind, grace: F.coalesce(behind >= grace * MINUTE_MS, F.lit(False))
-    windows = pairs.groupBy("product_id", "_stretch", "window_start").agg(
+    windows = pairs.groupBy("product_id", "_share", "window_start").agg(
         F.max("_behind").alias("_most"), F.min(F.coalesce("_behind", F.lit(-1))).alias("_least"),
         *[F.count_if(beyond(F.col("_behind"), g)).alias(f"_pairs_{g}") for g in graces],
         *[F.count_if(last & beyond(F.col("_behind"), g)).alias(f"_events_{g}") for g in graces])

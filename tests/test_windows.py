@@ -1,10 +1,14 @@
 """Hopping-window statistics on a hand-made event log (made up for the test)."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import events as ev_ops
 from shoplens.operators import metadata as meta_ops
 from shoplens.operators import windows as win_ops
+from shoplens.operators.insights import trending_products
 from tests.helpers import BASE_MS, event_json, event_log, meta_json, metadata_log
 
 EVENTS = [("H-700", "u1", "view", 10, 10.0), ("H-700", "u1", "view", 20, 20.0), ("H-700", "u2", "purchase", 70, 5.5),
@@ -68,3 +72,61 @@ def test_tasks_grow_with_the_windows_of_an_event(spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert win_ops.dealt_window_starts(rows, "product_id").rdd.getNumPartitions() == 5 * tasks
     assert win_ops.dealt_window_starts(rows, "product_id", slide=None).rdd.getNumPartitions() == tasks
+
+
+def _users_by_hand(rows, size, slide, closed):
+    """Views and distinct users per window, each (event, window) pair looked at by itself."""
+    windows = {}
+    for user, ms, shut in rows:
+        start = ms // slide * slide
+        while start > ms - size:
+            if not closed or shut is None or start > shut:
+                windows.setdefault(start, []).append(user)
+            start -= slide
+    return {s: (len(u), len({x for x in u if x is not None})) for s, u in windows.items()}
+
+
+@pytest.mark.parametrize("closed", [False, True])
+@pytest.mark.parametrize("size, slide", [(5, 1), (5, 5), (7, 3), (150, 40)])
+def test_each_user_counts_once_per_window(spark, size, slide, closed):
+    rng = random.Random(size + closed)
+    rows = []
+    for _ in range(600):
+        ms = rng.randrange(50 * 60_000, 80 * 60_000)
+        rows.append((rng.choice(["a", "b", "c", None]), ms, rng.choice([None, ms - rng.randrange(-60_000, size * 60_000)])))
+    events = spark.createDataFrame([("A", *r, 1.0) for r in rows], "product_id string, user_id string, ms long, shut long, value double")
+    stats = win_ops.shared_window_stats(events.withColumn("event_time", F.timestamp_millis("ms")), f"{size} minutes", f"{slide} minutes",
+                                        closed=F.col("shut") if closed else None, shares=win_ops.PRODUCT_SHARES)
+    got = {r["window_start"]: (r["view_count"], r["unique_users"]) for r in stats.collect()}
+    assert got == _users_by_hand(rows, size * 60_000, slide * 60_000, closed)
+
+
+def test_windows_stay_in_place_for_their_metadata(spark, capsys):
+    events = spark.createDataFrame([("A", "u", 1.0, 60_000 * m) for m in range(0, 3000, 7)], "product_id string, user_id string, value double, ms long")
+    meta = spark.createDataFrame([("A", "a", "x", 1.0), ("B", "b", "x", 1.0)], "product_id string, name string, category string, base_price double")
+    stats = win_ops.product_analytics(events.withColumn("event_time", F.timestamp_millis("ms")), meta)
+    stats.explain()
+    # One for the events, one for the metadata.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert stats.agg(F.sum("view_count")).first()[0] == 5 * events.count()
+
+
+def test_missing_windows_are_walked_by_the_hour(spark, capsys):
+    held = {"A": [-61, -60, -1, 0, 59, 60, 61, 300], "B": [7], "C": list(range(200)), "D": [59, 119, 120, 185]}
+    stats = spark.createDataFrame([(p, m * 60_000) for p, ms in held.items() for m in ms], "product_id string, window_start long")
+    missing = win_ops.missing_windows(stats)
+    missing.explain()
+    # Windows are put together before any of them is moved.
+    assert "partial_bit_or" in capsys.readouterr().out
+    expected = {(p, m) for p, ms in held.items() for m in range(min(ms), max(ms)) if m not in ms}
+    got = [(r["product_id"], r["window_start"] // 60_000) for r in missing.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_trending_reads_the_windows_once(spark, capsys):
+    stats = spark.createDataFrame([("A", 0, 3), ("A", 60_000, 5), ("A", 180_000, 4), ("B", 60_000, 3)], "product_id string, window_start long, view_count long")
+    top = trending_products(stats, k=1)
+    top.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [tuple(r) for r in top.orderBy("window_start").collect()] == [
+        (0, 1, "A", 3, 0, 3), (60_000, 1, "B", 3, 0, 3), (180_000, 1, "A", 4, 0, 4)]
