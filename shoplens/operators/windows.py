@@ -8,19 +8,25 @@ windows, so each is shuffled once (near the full hour twice) rather than once pe
 aggregation. However popular a product is, its events are spread over several tasks.
 Distinct users need no table of users per window: each event knows up to which window its
 user was counted by an earlier one, so a task holds one row of counts per window.
+
+Repeated rows of a record are whole-row copies, so they are dealt to the same task. Functions with a
+``copies`` option drop them there, which saves a shuffle by record id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from shoplens import schemas
 from shoplens.functions.time import HOUR_MS, interval_millis
+from shoplens.operators.events import RECORD_KEY
 
 HOP_SIZE = "5 minutes"
 HOP_SLIDE = "1 minute"
 # Tasks that a product's windows are dealt to where its metadata has to follow them.
 PRODUCT_SHARES = 8
+# Missing windows are listed this many starts of each product at a time.
+LISTED_STARTS = 240
 
 
 def time_window(time_col: str = "event_time", size: str = HOP_SIZE, slide: str | None = HOP_SLIDE) -> Column:
@@ -98,13 +104,19 @@ def dealt_window_starts(events: DataFrame, group: str, size: str = HOP_SIZE, sli
     return _own_window_starts(dealt_events(events, group, size, slide, time_col, shares), size, slide, time_col)
 
 
+def _repeats(order: WindowSpec) -> Column:
+    """Whether a row is of the same record as the row before it, for an order in which copies are neighbours."""
+    partition, offset = (F.col(c) == F.lag(c).over(order) for c in RECORD_KEY)
+    return F.coalesce(partition & offset, F.lit(False))
+
+
 def conversion_rate(users: Column, views: Column) -> Column:
     """Unique users divided by views; 0.0 without views."""
     return F.coalesce(F.try_divide(users.cast("double"), views.cast("double")), F.lit(0.0))
 
 
 def shared_window_stats(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE, time_col: str = "event_time",
-                        group: str = "product_id", closed: Column | None = None, shares: int | None = None) -> DataFrame:
+                        group: str = "product_id", closed: Column | None = None, shares: int | None = None, copies: bool = False) -> DataFrame:
     """``window_stats`` with the ``_share`` of the group that a window was dealt to (see ``dealt_events``).
 
     Windows that start at or before ``closed`` (epoch ms, null for none) do not count an event.
@@ -114,12 +126,16 @@ def shared_window_stats(events: DataFrame, size: str = HOP_SIZE, slide: str | No
     the event brings its user to the later windows only.
     """
     size_ms, ms = interval_millis(size), F.unix_millis(F.col(time_col))
-    rows, since = events.select(group, "user_id", "value", time_col), ms - size_ms
+    record = RECORD_KEY if copies else []
+    rows, since = events.select(group, "user_id", "value", time_col, *record), ms - size_ms
     if closed is not None:
-        rows = events.select(group, "user_id", "value", time_col, closed.alias("_closed")).filter(F.col("_closed").isNull() | (F.col("_closed") < ms))
+        rows = events.select(group, "user_id", "value", time_col, *record, closed.alias("_closed")).filter(F.col("_closed").isNull() | (F.col("_closed") < ms))
         since = F.greatest(since, "_closed")
-    earlier = Window.partitionBy(group, "_share", "_stretch", "user_id").orderBy(since).rowsBetween(Window.unboundedPreceding, -1)
-    dealt = dealt_events(rows, group, size, slide, time_col, shares).withColumn("_counted", F.max(ms).over(earlier))
+    by_user = Window.partitionBy(group, "_share", "_stretch", "user_id").orderBy(since, *record)
+    counted = {"_counted": F.max(ms).over(by_user.rowsBetween(Window.unboundedPreceding, -1))}
+    dealt = dealt_events(rows, group, size, slide, time_col, shares).withColumns(counted | ({"_repeats": _repeats(by_user)} if copies else {}))
+    if copies:
+        dealt = dealt.filter(~F.col("_repeats"))
     pairs = _own_window_starts(dealt, size, slide, time_col)
     if closed is not None:
         pairs = pairs.filter(F.col("_closed").isNull() | (F.col("window_start") > F.col("_closed")))
@@ -141,17 +157,21 @@ def approximate_pair_stats(pairs: DataFrame, group: str = "product_id", lg_confi
 
 
 def window_user_counts(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
-                       time_col: str = "event_time", group: str = "product_id") -> DataFrame:
+                       time_col: str = "event_time", group: str = "product_id", copies: bool = False) -> DataFrame:
     """Events and value per group, user and window (null users kept as their own row)."""
-    pairs = dealt_window_starts(events.select(group, "user_id", "value", time_col), group, size, slide, time_col)
+    dealt = dealt_events(events.select(group, "user_id", "value", time_col, *(RECORD_KEY if copies else [])), group, size, slide, time_col)
+    if copies:
+        by_record = Window.partitionBy(group, "_share", "_stretch").orderBy(*RECORD_KEY)
+        dealt = dealt.withColumn("_repeats", _repeats(by_record)).filter(~F.col("_repeats"))
+    pairs = _own_window_starts(dealt, size, slide, time_col)
     return (pairs.groupBy(group, "_share", "window_start", "_size", "user_id")
             .agg(F.count(F.lit(1)).alias("event_count"), F.sum("value").alias("value_sum")))
 
 
 def window_stats(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE,
-                 time_col: str = "event_time", group: str = "product_id") -> DataFrame:
+                 time_col: str = "event_time", group: str = "product_id", copies: bool = False) -> DataFrame:
     """View count, exact unique users, total value and conversion rate per group and window."""
-    return shared_window_stats(events, size, slide, time_col, group).drop("_share")
+    return shared_window_stats(events, size, slide, time_col, group, copies=copies).drop("_share")
 
 
 def with_metadata(stats: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -166,13 +186,16 @@ def with_metadata(stats: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def product_analytics(events: DataFrame, metadata: DataFrame, size: str = HOP_SIZE,
-                      slide: str | None = HOP_SLIDE) -> DataFrame:
+                      slide: str | None = HOP_SLIDE, copies: bool = False) -> DataFrame:
     """Flagship: window statistics per product joined to current metadata."""
-    return with_metadata(shared_window_stats(events, size, slide, shares=PRODUCT_SHARES), metadata)
+    return with_metadata(shared_window_stats(events, size, slide, shares=PRODUCT_SHARES, copies=copies), metadata)
 
 
 def window_last_event(events: DataFrame, size: str = HOP_SIZE, slide: str | None = HOP_SLIDE) -> DataFrame:
-    """Event time of the latest-arriving event per product and window, and that plus five minutes."""
+    """Event time of the latest-arriving event per product and window, and that plus five minutes.
+
+    Copies of a record arrive together, so they may be left in.
+    """
     arrival = F.struct("record_time", "log_partition", "log_offset")
     last = (dealt_window_starts(events.select("product_id", "event_time", "record_time", "log_partition", "log_offset"), "product_id", size, slide)
             .groupBy("product_id", "_share", "window_start", "_size")
@@ -222,6 +245,8 @@ def missing_windows(stats: DataFrame, slide_ms: int = 60_000, size_ms: int = 300
     Sixty window starts in a row make one number with a bit for each that has a row. A product's
     numbers are walked in order, each filling the gaps up to the first window of the next.
     Shared window statistics are put together where they are, so only the numbers are moved.
+    The result can be hundreds of times larger than the input. It lists the same few hours of one product
+    after the other, which files store in a tenth of the space of one long series per product.
     """
     place = F.floor(F.col("window_start") / slide_ms).cast("bigint")
     keys = [c for c in ("product_id", "_share") if c in stats.columns]
@@ -234,7 +259,11 @@ def missing_windows(stats: DataFrame, slide_ms: int = 60_000, size_ms: int = 300
     order = Window.partitionBy("product_id").orderBy("_chunk")
     until = F.coalesce(F.lead("_first").over(order), F.col("_last")) - 1
     gaps = chunks.withColumn("_until", until).filter(F.col("_until") > F.col("_first"))
-    places = gaps.select("product_id", "_chunk", "_held", F.explode(F.sequence(F.col("_first") + 1, F.col("_until"))).alias("_place"))
+    part = lambda c: F.floor(F.col(c) / LISTED_STARTS).cast("bigint")
+    parts = (gaps.withColumn("_first", F.col("_first") + 1).withColumn("_part", F.explode(F.sequence(part("_first"), part("_until"))))
+             .sortWithinPartitions("_part", "product_id", "_chunk"))
+    listed = F.sequence(F.greatest("_first", F.col("_part") * LISTED_STARTS), F.least("_until", F.col("_part") * LISTED_STARTS + LISTED_STARTS - 1))
+    places = parts.select("product_id", "_chunk", "_held", F.explode(listed).alias("_place"))
     bit = F.col("_place") - F.col("_chunk") * 60
     held = (bit < 60) & (F.call_function("getbit", F.col("_held"), F.least(bit, F.lit(59)).cast("int")) == 1)
     start = F.col("_place") * slide_ms

@@ -130,3 +130,21 @@ def test_trending_reads_the_windows_once(spark, capsys):
     assert "Join" not in capsys.readouterr().out
     assert [tuple(r) for r in top.orderBy("window_start").collect()] == [
         (0, 1, "A", 3, 0, 3), (60_000, 1, "B", 3, 0, 3), (180_000, 1, "A", 4, 0, 4)]
+
+
+def test_copies_of_a_record_count_once(spark):
+    # Made-up events: the record at offset 0 comes three times, the one at offset 1 is an equal event of its own.
+    event = event_json("A", "u", "view", 30, 2.0)
+    raw = event_log(spark, [(0, 0, 40, "A", event)] * 3 + [(0, 1, 40, "A", event), (1, 1, 41, "A", event_json("A", None, "view", 3590, 1.0)), (1, 2, 41, "A", "no event")])
+    copies, once = ev_ops.decode_events(raw, copies=True), ev_ops.decode_events(raw)
+    assert copies.count() == 5
+    for statistics in (win_ops.window_stats, win_ops.window_user_counts):
+        got, want = (sorted(map(str, df.collect())) for df in (statistics(copies, copies=True), statistics(once)))
+        assert got == want
+
+
+def test_missing_windows_over_several_listed_parts(spark):
+    # A made-up product with windows at minutes 0, 1 and 1000 of a day, and one with a single window.
+    stats = spark.createDataFrame([("A", 0), ("A", 60_000), ("A", 60_000_000), ("B", 0)], "product_id string, window_start bigint")
+    got = sorted((r["product_id"], r["window_start"] // 60_000) for r in win_ops.missing_windows(stats).collect())
+    assert got == [("A", i) for i in range(2, 1000)]
