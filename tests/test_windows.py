@@ -143,6 +143,13 @@ def test_copies_of_a_record_count_once(spark):
         assert got == want
 
 
+def test_events_are_moved_once(spark, small_dir):
+    """Copies of records are dropped where the events are dealt out."""
+    from shoplens.plans import events
+    for job, shuffles in ((events.window_stats_all_products, 1), (events.legacy_unique_users_bounds, 1), (events.window_last_event, 1)):
+        assert job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
+
+
 def test_missing_windows_over_several_listed_parts(spark):
     # A made-up product with windows at minutes 0, 1 and 1000 of a day, and one with a single window.
     stats = spark.createDataFrame([("A", 0), ("A", 60_000), ("A", 60_000_000), ("B", 0)], "product_id string, window_start bigint")
